@@ -5,10 +5,8 @@ pre-aggregates before the shuffle, so a hot key collapses map-side.
 
 Streaming: Spark's ``dropDuplicates`` keeps whichever copy of a key it meets
 first inside a micro-batch, which is not necessarily the first arrival.
-``first_arrival_stream`` keeps, per key, the earliest arrival of the first
-micro-batch that holds the key, and remembers the key so later copies are
-dropped. Late rows (event time at or behind the watermark) are dropped
-before they are considered, so declare the watermark upstream.
+``first_arrival_stream`` first reduces each micro-batch to its earliest
+arrival per key, then lets ``dropDuplicates`` drop keys seen before.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from typing import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticklake import trades
 
@@ -38,27 +34,18 @@ def first_arrival(
     return kept.select(*[F.col(f"_kept.{c}").alias(c) for c in cols])
 
 
-def _keep_first_per_key(order: list[str], event_time: str, retain_ms: int | None):
-    def keep(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        first = rows.sort_values(order, kind="stable").head(1)
-        if retain_ms is None:
-            state.update((True,))
-        else:
-            # Forget the key once the watermark passes its event time plus the retention.
-            expiry = int(first[event_time].iloc[0].value // 1_000_000) + retain_ms
-            state.update((True,))
-            state.setTimeoutTimestamp(expiry)
-        yield first
-
-    return keep
+def _earliest_per_key(key: str, order: list[str]):
+    """Per partition: the earliest row of each key, folded batch by batch (memory ~ distinct keys)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in batches:
+            both = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+            best = both.sort_values([key, *order], kind="stable").drop_duplicates(key, keep="first")
+        if best is not None and len(best):
+            yield best
+
+    return run
 
 
 def first_arrival_stream(
@@ -67,36 +54,29 @@ def first_arrival_stream(
     order: Sequence[str] = trades.ARRIVAL_ORDER,
     *,
     event_time: str = "trade_timestamp",
-    retain: str | None = None,
+    delay: str = trades.WATERMARK_DELAY,
+    bounded: bool = False,
 ) -> DataFrame:
     """Streaming: keep the first arrival of each ``key``; later copies are dropped.
 
-    With ``retain=None`` keys are remembered for the life of the query, so
-    an id is never emitted twice. With a duration (e.g. ``"10 minutes"``) a
-    key is forgotten once the watermark passes its event time plus that
-    duration, which bounds state but lets a much later copy through again.
-    """
-    retain_ms = None if retain is None else _duration_ms(retain)
-    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
-    return df.groupBy(key).applyInPandasWithState(
-        _keep_first_per_key(list(order), event_time, retain_ms),
-        outputStructType=df.schema,
-        stateStructType=state_schema,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def within_watermark(df: DataFrame, key: Sequence[str] = ("trade_id",)) -> DataFrame:
-    """Streaming, bounded state: Spark's ``dropDuplicatesWithinWatermark``.
-
-    A key is remembered until the watermark passes its event time; which
-    copy wins inside one micro-batch is not fixed.
+    Two steps. Inside each micro-batch, rows are hash-partitioned by key and
+    the earliest arrival per key is kept (a vectorised pandas step; all
+    copies of a key in the batch meet in one task). Across micro-batches,
+    Spark's stateful ``dropDuplicates`` drops keys already emitted; since a
+    batch now holds one row per key, its choice is the earliest arrival.
+
+    The watermark on ``event_time`` is declared here, once, after the
+    per-batch step; rows at or behind it are dropped as late. With
+    ``bounded=False`` keys are remembered for the life of the query (an id is
+    never emitted twice); with ``bounded=True`` a key is forgotten once the
+    watermark passes its event time (``dropDuplicatesWithinWatermark``),
+    which bounds state but lets a much later copy through again.
     """
-    return df.dropDuplicatesWithinWatermark(list(key))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = df.repartition(n, key).mapInPandas(_earliest_per_key(key, list(order)), df.schema)
+    watermarked = local.withWatermark(event_time, delay)
+    if bounded:
+        return watermarked.dropDuplicatesWithinWatermark([key])
+    return watermarked.dropDuplicates([key])
 
 
-def _duration_ms(text: str) -> int:
-    amount, unit = text.split()
-    factor = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * factor[unit.rstrip("s")])

@@ -5,10 +5,12 @@ task. These operators range-partition the table on the order instead, work
 inside each slice, and stitch the slices together with a table that has one
 row per slice (its size is bounded by the slice count, so it is broadcast).
 
-Both scans read the range-partitioned input twice (once to summarise each
-slice, once to finish the rows); the shared exchange is reused, so slices
-are identical in both reads. Order keys should be unique, or ties may be
-numbered either way.
+Both scans need the range-partitioned rows twice: once to summarise each
+slice, once to finish the rows. Computing the range shuffle twice could
+sample different bounds and cut different slices, so the sliced rows (with
+their slice and in-slice numbers) are written once to a run table in the
+shared checkpoint folder and both reads use that. Order keys should be
+unique, or ties may be numbered either way.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticklake.session import run_folder
+from ticklake.sources.tables import materialize
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -46,10 +51,13 @@ def number_rows(
     to fit in one task: a hot group is spread over several slices.
     """
     keys = [*partition_by, *order]
-    ranged = (
+    sliced = (
         df.repartitionByRange(_slices(df, slices), *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    ranged = (
+        materialize(sliced, run_folder(df.sparkSession, "numbering"))
         .withColumn("_slice", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)))
     )
@@ -108,11 +116,14 @@ def running_max_before(
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    per_slice = ranged.groupBy("_slice").agg(F.max(micros).alias("_slice_max"))
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_local_before", T.DoubleType())])
+    scanned = materialize(
+        ranged.mapInPandas(_local_running_max(micros, "_local_before"), out_schema),
+        run_folder(df.sparkSession, "running-max"),
+    )
+    per_slice = scanned.groupBy("_slice").agg(F.max(micros).alias("_slice_max"))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_before"))
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_local_before", T.DoubleType())])
-    scanned = ranged.mapInPandas(_local_running_max(micros, "_local_before"), out_schema)
     joined = scanned.join(F.broadcast(per_slice), "_slice")
     best = F.greatest(F.col("_local_before").cast("long"), F.col("_before"))
     return joined.select(*df.columns, F.timestamp_micros(best).alias(name))
