@@ -65,18 +65,19 @@ def first_arrival_stream(
     Spark's stateful ``dropDuplicates`` drops keys already emitted; since a
     batch now holds one row per key, its choice is the earliest arrival.
 
-    The watermark on ``event_time`` is declared here, once, after the
-    per-batch step; rows at or behind it are dropped as late. With
+    The watermark on ``event_time`` is declared here, once, before the
+    per-batch step, so it follows every valid row; rows at or behind it are
+    dropped as late by the stateful dedup. With
     ``bounded=False`` keys are remembered for the life of the query (an id is
     never emitted twice); with ``bounded=True`` a key is forgotten once the
     watermark passes its event time (``dropDuplicatesWithinWatermark``),
     which bounds state but lets a much later copy through again.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    local = df.repartition(n, key).mapInPandas(_earliest_per_key(key, list(order)), df.schema)
-    watermarked = local.withWatermark(event_time, delay)
+    watermarked = df.withWatermark(event_time, delay)
+    # The output schema carries the watermark marker of the event-time column,
+    # so the stateful dedup below still sees it after the pandas step.
+    local = watermarked.repartition(n, key).mapInPandas(_earliest_per_key(key, list(order)), watermarked.schema)
     if bounded:
-        return watermarked.dropDuplicatesWithinWatermark([key])
-    return watermarked.dropDuplicates([key])
-
-
+        return local.dropDuplicatesWithinWatermark([key])
+    return local.dropDuplicates([key])

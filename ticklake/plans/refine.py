@@ -48,6 +48,11 @@ def silver_batch(flat: DataFrame) -> DataFrame:
     return first_arrival(valid_trades(flat), "trade_id", trades.ARRIVAL_ORDER)
 
 
+def trader_metrics_from_flat(flat: DataFrame) -> DataFrame:
+    """Flat trade rows (raw event-time text, lineage) to gold: validate, first arrivals, metrics."""
+    return trader_window_metrics(silver_batch(flat))
+
+
 def trader_metrics_from_bronze(spark: SparkSession, tables: str) -> DataFrame:
     """Backfill gold from bronze in one batch: validate, keep first arrivals, 15-minute metrics.
 
@@ -264,3 +269,57 @@ def watermark_whatif(spark: SparkSession, tables: str, delays_minutes: Sequence[
         F.when(F.col("_total") > 0, F.col("late_rows") / F.col("_total")).otherwise(F.lit(0.0)).alias("share"),
         F.col("max_behind_seconds").cast("double"),
     )
+
+
+def window_emit_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """When, in arrival order, the 10-minute watermark first closes each 15-minute window.
+
+    The watermark after an arrival is the largest event time so far minus
+    the delay. Each arrival that raises the largest event time closes the
+    window ends it steps past; those ends are enumerated per arrival (their
+    number is bounded by the time span, not the row count) and joined to
+    the windows. late_rows counts a window's rows arriving after it closed.
+    """
+    window_us = 15 * 60 * 1_000_000
+    delay_us = 10 * 60 * 1_000_000
+    order = [*trades.ARRIVAL_ORDER, "trade_id"]
+    silver = _silver(spark, tables).select(*order, "trade_timestamp")
+    scanned = running_max_before(silver, order, "trade_timestamp", name="_before")
+    first_end = silver.agg(F.min("trade_timestamp")).first()[0]
+    if first_end is None:
+        return spark.createDataFrame(
+            [], "window struct<start:timestamp,end:timestamp>, trade_count bigint, closed_at timestamp, "
+                "lag_seconds double, late_rows bigint"
+        )
+    lowest = F.floor(F.lit(int(first_end.timestamp() * 1_000_000)) / window_us) * window_us
+    ts = F.unix_micros("trade_timestamp")
+    before = F.unix_micros("_before")
+    raises = scanned.where(F.col("_before").isNull() | (F.col("trade_timestamp") > F.col("_before")))
+    low = F.when(before.isNull(), lowest).otherwise(F.floor((before - delay_us) / window_us) * window_us)
+    high = F.floor((ts - delay_us) / window_us) * window_us
+    closes = raises.select(
+        F.explode(
+            F.when(high > low, F.sequence((low + window_us).cast("long"), high.cast("long"), F.lit(window_us)))
+        ).alias("_end_us"),
+        F.col("kafka_timestamp").alias("closed_at"),
+        F.struct(*order).alias("_closing"),
+    )
+    windows = silver.groupBy(F.window("trade_timestamp", trades.WINDOW).alias("window")).agg(
+        F.count(F.lit(1)).alias("trade_count")
+    ).withColumn("_end_us", F.unix_micros("window.end"))
+    closed = windows.join(closes, "_end_us", "left")
+    late = (
+        silver.withColumn("_end_us", F.unix_micros(F.window("trade_timestamp", trades.WINDOW).end))
+        .join(closes.select("_end_us", "_closing"), "_end_us")
+        .where(F.struct(*order) > F.col("_closing"))
+        .groupBy("_end_us")
+        .agg(F.count(F.lit(1)).alias("late_rows"))
+    )
+    out = closed.join(late, "_end_us", "left")
+    return out.select(
+        "window",
+        F.col("trade_count").cast("long"),
+        "closed_at",
+        seconds_between(F.col("closed_at"), F.col("window.end")).alias("lag_seconds"),
+        F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
+    )
