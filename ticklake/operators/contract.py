@@ -172,6 +172,13 @@ def _with_default(v: Column, inner: Column, default: Any, has_default: bool) ->
     return F.when(v.isNull(), F.lit(default)).otherwise(inner)
 
 
+def _computed_once(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pass ``cols`` through a one-row generator so later filters cannot inline them."""
+    rest = [c for c in df.columns if c not in cols]
+    wrapped = df.select(*rest, F.explode(F.array(F.struct(*cols))).alias("_once"))
+    return wrapped.select(*rest, *[F.col(f"_once.{c}").alias(c) for c in cols])
+
+
 def check_drafts(drafts: DataFrame, schema_text: str, *, payload: str = "payload", key_field: str | None = "trader_id") -> DataFrame:
     """Add the verdict of the writer schema for each JSON draft.
 
@@ -187,10 +194,13 @@ def check_drafts(drafts: DataFrame, schema_text: str, *, payload: str = "payload
     schema = avro.parse_schema(schema_text)
     names: dict = {}
     _collect_names(schema, names)
-    out = drafts.withColumn("_v", F.try_parse_json(F.col(payload)))
+    # Parse once, in a generator: filters on the verdict cannot be pushed below
+    # it, so the optimizer never inlines the parse into each reference.
+    out = drafts.select("*", F.explode(F.array(F.try_parse_json(F.col(payload)))).alias("_v"))
     out = out.withColumn("_is_object", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)))
     for stage in _stages(schema, names):
         out = out.withColumns(stage)
+    out = _computed_once(out, [c for c in out.columns if c.startswith(("_v_", "_k_"))] + ["_is_object"])
     # One column per field's problem, so the verdict below refers to columns
     # instead of repeating the field checks.
     fields = [f["name"] for f in schema["fields"]]
