@@ -82,11 +82,37 @@ def with_rule_verdict(flat: DataFrame) -> DataFrame:
     return parsed.withColumn("dlq_reason", F.concat_ws(", ", *reasons))
 
 
+def rule_passes(event_time: Column) -> list[Column]:
+    """The ten rules as plain conjuncts that hold exactly when the row is valid.
+
+    Written as simple comparisons so the scan can take the null, range and
+    set checks as pushed filters and skip row groups that cannot pass.
+    """
+    c = F.col
+    return [
+        c("trade_id").isNotNull(),
+        c("trader_id").isNotNull(),
+        c("price").isNotNull(),
+        c("price") > 0,
+        ~F.isnan(c("price")),
+        c("price") < float("inf"),
+        c("quantity").isNotNull(),
+        c("quantity") > 0,
+        event_time.isNotNull(),
+        event_time <= c("ingestion_time"),
+        c("side").isin(trades.VALID_SIDES),
+        c("exchange").isin(trades.VALID_EXCHANGES),
+    ]
+
+
 def valid_trades(flat: DataFrame) -> DataFrame:
     """Rows passing all rules, with trade_timestamp replaced by the parsed time."""
-    judged = with_rule_verdict(flat)
+    parsed = flat.withColumn("event_time", parse_event_time(F.col("trade_timestamp")))
+    ok = None
+    for cond in rule_passes(F.col("event_time")):
+        ok = cond if ok is None else ok & cond
     cols = [F.col("event_time").alias(c) if c == "trade_timestamp" else F.col(c) for c in flat.columns]
-    return judged.where(F.col("dlq_reason") == "").select(*cols)
+    return parsed.where(ok).select(*cols)
 
 
 def quarantined_trades(flat: DataFrame) -> DataFrame:

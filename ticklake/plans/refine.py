@@ -48,9 +48,15 @@ def silver_batch(flat: DataFrame) -> DataFrame:
     return first_arrival(valid_trades(flat), "trade_id", trades.ARRIVAL_ORDER)
 
 
+# Columns the metrics and the first-arrival choice need; projecting to them
+# before dedup lets the scan skip the rest (long broker names included).
+METRIC_INPUTS = ["trade_id", "trader_id", "price", "quantity", "trade_timestamp", *trades.ARRIVAL_ORDER]
+
+
 def trader_metrics_from_flat(flat: DataFrame) -> DataFrame:
     """Flat trade rows (raw event-time text, lineage) to gold: validate, first arrivals, metrics."""
-    return trader_window_metrics(silver_batch(flat))
+    kept = first_arrival(valid_trades(flat).select(*METRIC_INPUTS), "trade_id", trades.ARRIVAL_ORDER)
+    return trader_window_metrics(kept)
 
 
 def trader_metrics_from_bronze(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,7 +64,7 @@ def trader_metrics_from_bronze(spark: SparkSession, tables: str) -> DataFrame:
 
     Every window with trades appears; in batch nothing is late.
     """
-    return trader_window_metrics(silver_batch(_bronze_flat(spark, tables)))
+    return trader_metrics_from_flat(_bronze_flat(spark, tables))
 
 
 def silver_quarantine_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -202,7 +208,7 @@ def trade_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def gold_metrics_reference_rounding(spark: SparkSession, tables: str) -> DataFrame:
-    """Gold metrics from silver with money as doubles rounded to 2 places (original formula)."""
+    """Gold metrics from silver with money summed as doubles and rounded to 2 places at the end."""
     return trader_window_metrics(_silver(spark, tables), money="float")
 
 

@@ -136,5 +136,12 @@ def start_gold_preview(silver: DataFrame, paths: LayerPaths, *, trigger: dict[st
 
 
 def bronze_to_gold_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELAY) -> DataFrame:
-    """One query from bronze to gold: validate, one watermark, first arrivals, window metrics."""
-    return trader_window_metrics(silver_rows(bronze, delay=delay, dedup="exact"))
+    """One query from bronze to gold: validate, one watermark, first arrivals, window metrics.
+
+    Only the columns the metrics and the first-arrival choice need travel
+    through the dedup step.
+    """
+    needed = ["trade_id", "trader_id", "price", "quantity", "trade_timestamp", *trades.ARRIVAL_ORDER]
+    valid = valid_trades(flatten_bronze(bronze)).select(*needed)
+    kept = first_arrival_stream(valid, "trade_id", trades.ARRIVAL_ORDER, event_time="trade_timestamp", delay=delay)
+    return trader_window_metrics(kept)
