@@ -33,11 +33,16 @@ def _messages(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
 
 
 def frame_header_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The 5-byte header of every message: magic byte, schema id, body length, registered or not."""
+    """The 5-byte header of every message: magic byte, schema id, body length, registered or not.
+
+    Headers are read on every landing first and repeated landings dropped
+    afterwards, so the shuffle carries a few small columns, not the bytes.
+    """
+    pin_utc(spark)
     ids = catalogue(spark, tables).ids()
-    msgs = _messages(spark, tables, "value")
+    msgs = read_table(spark, tables, "trade_messages")
     sid = header_schema_id(F.col("value"))
-    return msgs.select(
+    headers = msgs.select(
         "topic",
         "partition",
         "offset",
@@ -46,6 +51,7 @@ def frame_header_check(spark: SparkSession, tables: str) -> DataFrame:
         body_length(F.col("value")).cast("int").alias("body_bytes"),
         F.coalesce(sid.isin(ids), F.lit(False)).alias("known_schema"),
     )
+    return drop_repeated_landings(headers)
 
 
 def _decoded(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
@@ -55,14 +61,24 @@ def _decoded(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
 
 
 def frame_health_daily(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct messages per UTC day, partition, schema id and frame outcome ('ok' when decodable)."""
-    decoded = _decoded(spark, tables, "timestamp")
-    return decoded.groupBy(
+    """Distinct messages per UTC day, partition, schema id and frame outcome ('ok' when decodable).
+
+    Each landing is checked where it is read; only the small outcome columns
+    are shuffled to drop repeated landings (copies carry the same bytes).
+    """
+    pin_utc(spark)
+    cat = catalogue(spark, tables)
+    msgs = read_table(spark, tables, "trade_messages").select(*trades.MESSAGE_KEY, "timestamp", "value")
+    decoded = decode_frames(msgs, cat, record_type=cat.record_type(READER_SCHEMA_ID))
+    outcomes = decoded.select(
+        *trades.MESSAGE_KEY,
         F.to_date("timestamp").alias("day"),
-        "partition",
         header_schema_id(F.col("value")).alias("schema_id"),
         F.coalesce(F.col("frame_error"), F.lit("ok")).alias("outcome"),
-    ).agg(F.count(F.lit(1)).alias("messages"))
+    )
+    return drop_repeated_landings(outcomes).groupBy("day", "partition", "schema_id", "outcome").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
 
 
 def bronze_frame_quarantine_batch(spark: SparkSession, tables: str) -> DataFrame:

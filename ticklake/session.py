@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,15 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: name a shared folder for "
-            "checkpoints and run tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: name a shared folder for "
+                "checkpoints and run tables"
+            )
+        # A single-machine session: its own disk is the shared storage.
+        root = tempfile.mkdtemp(prefix="ticklake-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
