@@ -28,9 +28,14 @@ def drop_repeated_landings(df: DataFrame, key: Sequence[str] = trades.MESSAGE_KE
 def first_arrival(
     df: DataFrame, key: str = "trade_id", order: Sequence[str] = trades.ARRIVAL_ORDER
 ) -> DataFrame:
-    """Batch: per ``key``, the row with the lowest ``order``."""
+    """Batch: per ``key``, the row with the lowest ``order``.
+
+    Rows tied on ``order`` are told apart by their other columns, so the
+    choice never depends on partitioning.
+    """
     cols = df.columns
-    kept = df.groupBy(key).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_kept"))
+    ranking = F.struct(*order, *[c for c in cols if c not in order])
+    kept = df.groupBy(key).agg(F.min_by(F.struct(*cols), ranking).alias("_kept"))
     return kept.select(*[F.col(f"_kept.{c}").alias(c) for c in cols])
 
 
