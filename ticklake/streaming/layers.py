@@ -43,15 +43,24 @@ class LayerPaths:
 
 
 def bronze_records(messages: DataFrame, catalogue: SchemaCatalogue, *, reader_schema_id: int = 1,
-                   dedup_landings: bool = True) -> DataFrame:
+                   landing_dedup: str = "global", landing_delay: str = "1 hour") -> DataFrame:
     """Envelopes -> decoded rows with ``frame_error``; the reader layout is one schema's fields.
 
-    Repeated landings of a message (same topic, partition, offset) are
-    dropped first; in a stream the dedup state keeps every message key.
+    ``landing_dedup`` drops repeated landings of a message (same topic,
+    partition, offset), which file-based topics can produce:
+
+    * ``"global"``: every message key is remembered (exact; state grows with the topic);
+    * ``"bounded"``: keys are forgotten once the broker-time watermark passes
+      them by ``landing_delay`` (repeated landings carry the same broker time);
+    * ``"off"``: no dedup, for sources that never re-deliver an offset (Kafka).
     """
     env = messages.select("topic", "partition", "offset", "timestamp", "value")
-    if dedup_landings:
+    if landing_dedup == "global":
         env = drop_repeated_landings(env)
+    elif landing_dedup == "bounded":
+        env = env.withWatermark("timestamp", landing_delay).dropDuplicatesWithinWatermark(trades.MESSAGE_KEY)
+    elif landing_dedup != "off":
+        raise ValueError(f"landing_dedup must be 'global', 'bounded' or 'off', not {landing_dedup!r}")
     return decode_frames(env, catalogue, record_type=catalogue.record_type(reader_schema_id))
 
 
@@ -81,10 +90,10 @@ def frame_quarantine_rows(decoded: DataFrame) -> DataFrame:
 
 
 def start_bronze(messages: DataFrame, catalogue: SchemaCatalogue, paths: LayerPaths, *,
-                 trigger: dict[str, Any] | None = None) -> list[StreamingQuery]:
+                 trigger: dict[str, Any] | None = None, landing_dedup: str = "global") -> list[StreamingQuery]:
     """Bronze and frame-quarantine queries over one topic stream."""
-    good = bronze_rows(bronze_records(messages, catalogue))
-    bad = frame_quarantine_rows(bronze_records(messages, catalogue))
+    good = bronze_rows(bronze_records(messages, catalogue, landing_dedup=landing_dedup))
+    bad = frame_quarantine_rows(bronze_records(messages, catalogue, landing_dedup=landing_dedup))
     return [
         append_to_table(good, paths.table("bronze"), paths.checkpoint("bronze"), trigger=trigger),
         append_to_table(bad, paths.table("frame_quarantine"), paths.checkpoint("frame_quarantine"), trigger=trigger),

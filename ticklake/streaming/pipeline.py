@@ -20,6 +20,8 @@ from ticklake.sources.catalogue import SchemaCatalogue
 from ticklake.sources.topic import topic_source
 from ticklake.streaming.layers import LayerPaths, start_bronze, start_gold, start_silver
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Layouts of the bronze and silver tables, so downstream queries can start
 # before their upstream table has its first file.
 BRONZE_SCHEMA = (
@@ -47,17 +49,28 @@ def start_pipeline(
     trigger: dict[str, Any] | None = None,
     delay: str = trades.WATERMARK_DELAY,
     dedup: str = "exact",
+    landing_dedup: str | None = None,
+    rocksdb_state: bool = True,
 ) -> list[StreamingQuery]:
     """Start every layer query; returns the handles (bronze, frames, silver, quarantine, gold).
 
     ``trigger`` defaults to a 10-second processing-time trigger; pass
-    ``{"availableNow": True}`` to drain what is there and stop.
+    ``{"availableNow": True}`` to drain what is there and stop. Repeated
+    landings are dropped for topic folders and not looked for on Kafka,
+    unless ``landing_dedup`` says otherwise. With ``rocksdb_state`` new
+    queries keep their state in RocksDB (on local disk, checkpointed to the
+    shared folder) instead of the executor heap, which dedup state over a
+    long-running topic needs.
     """
     pin_utc(spark)
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     trigger = trigger or {"processingTime": "10 seconds"}
     paths = LayerPaths(root)
     src = topic_source(spark, path=topic_path, bootstrap=bootstrap, topic=topic, max_per_trigger=max_per_trigger)
-    queries = start_bronze(src, catalogue, paths, trigger=trigger)
+    landing = landing_dedup or ("off" if bootstrap else "global")
+    queries = start_bronze(src, catalogue, paths, trigger=trigger, landing_dedup=landing)
     bronze = spark.readStream.schema(StructType.fromDDL(BRONZE_SCHEMA)).parquet(paths.table("bronze"))
     queries += start_silver(bronze, paths, trigger=trigger, delay=delay, dedup=dedup)
     silver = spark.readStream.schema(StructType.fromDDL(SILVER_SCHEMA)).parquet(paths.table("silver"))
