@@ -75,10 +75,11 @@ def test_frame_header():
         GOLDEN_BODY + b"\x00",  # a byte left over
         GOLDEN_BODY[:-8] + b"\x08" + GOLDEN_BODY[-7:],  # exchange index 4: past the last symbol
         bytes.fromhex("04ff41") + GOLDEN_BODY[10:],  # trade_id with invalid UTF-8
+        GOLDEN_BODY[:20],  # ends inside the price
     ],
 )
 def test_bad_bodies_are_rejected(reader, body):
-    with pytest.raises((avro.AvroError, ValueError, IndexError)):
+    with pytest.raises(avro.AvroError):
         avro.decode_record(reader, body)
 
 

@@ -8,8 +8,7 @@ use is covered: primitives, records, enums, unions, arrays, maps and fixed.
 ``compile_reader(schema)`` returns ``read(buf, pos) -> (value, pos)`` and
 ``compile_writer(schema)`` returns ``write(value, out: bytearray)``. Records
 decode to dicts; enums to their symbol text; unions to the branch value.
-Any malformed input raises ``AvroError`` (or a ``ValueError``/``IndexError``
-the callers treat the same way).
+``decode_record`` raises ``AvroError`` for any malformed input.
 """
 
 from __future__ import annotations
@@ -62,6 +61,9 @@ def _register(schema: dict, names: dict[str, Any], namespace: str | None) -> str
 def read_long(buf: bytes, pos: int) -> tuple[int, int]:
     """Zig-zag variable-length long at ``pos``."""
     b = buf[pos]
+    if b < 0x80:
+        # One byte: lengths, enum and union indexes are almost always this short.
+        return (b >> 1) ^ -(b & 1), pos + 1
     pos += 1
     n = b & 0x7F
     shift = 7
@@ -92,6 +94,13 @@ def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
 
 
 def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
+    b = buf[pos]
+    if b < 0x80 and not b & 1:
+        pos += 1
+        end = pos + (b >> 1)
+        if end > len(buf):
+            raise AvroError("string past the end")
+        return buf[pos:end].decode("utf-8"), end
     n, pos = read_long(buf, pos)
     end = pos + n
     if n < 0 or end > len(buf):
@@ -100,10 +109,14 @@ def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
 
 
 def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
+    if pos + 8 > len(buf):
+        raise AvroError("double past the end")
     return _DOUBLE.unpack_from(buf, pos)[0], pos + 8
 
 
 def _read_float(buf: bytes, pos: int) -> tuple[float, int]:
+    if pos + 4 > len(buf):
+        raise AvroError("float past the end")
     return _FLOAT.unpack_from(buf, pos)[0], pos + 4
 
 
@@ -213,7 +226,10 @@ def compile_reader(schema: Any, names: dict | None = None, namespace: str | None
 
 def decode_record(reader: Callable, body: bytes, *, exact: bool = True) -> Any:
     """Decode one value from ``body``; with ``exact``, no byte may be left over."""
-    value, pos = reader(body, 0)
+    try:
+        value, pos = reader(body, 0)
+    except (IndexError, UnicodeDecodeError, struct.error) as exc:
+        raise AvroError(f"not a record of the schema: {exc}") from exc
     if exact and pos != len(body):
         raise AvroError("bytes left after the record")
     return value
