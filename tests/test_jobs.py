@@ -66,6 +66,8 @@ JOBS = [
     (refine.trade_id_collisions, "trade_id string, messages bigint, traders bigint, symbols bigint"),
     (refine.watermark_whatif, "delay_minutes int, late_rows bigint, share double, max_behind_seconds double"),
     (producer.reject_problem_daily, "day date, field string, problem string, drafts bigint"),
+    (refine.trader_daily_flow, "day date, trader_id string, trades bigint, bought_quantity bigint, sold_quantity bigint, net_quantity bigint, traded_value double"),
+    (ingest.schema_rollout_share, "hour timestamp, schema_id int, messages bigint, share double"),
 ]
 
 
@@ -91,3 +93,22 @@ def test_stress_roundtrip_reconciles(spark):
 def test_rate_limit_admits_at_most_100_per_batch(spark):
     rows = jobs.intake_rate_limit(spark, tables("sf0.001")).collect()
     assert rows and max(r.messages for r in rows) <= 100 and len(rows) >= 10
+
+
+def test_schema_rollout_share_recounts(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    path = tables("sf0.01")
+    got = {(r.hour, r.schema_id): (r.messages, r.share) for r in ingest.schema_rollout_share(spark, path).collect()}
+    stamps = spark.read.parquet(f"{path}/trade_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
+    decoded = ingest.decode_by_schema_id(spark, path).where(F.col("trade_id").isNotNull())
+    rows = decoded.join(stamps.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"])
+    want = Counter((r.timestamp.replace(minute=0, second=0, microsecond=0), r.schema_id) for r in rows.collect())
+    per_hour = Counter()
+    for (hour, _), n in want.items():
+        per_hour[hour] += n
+    assert {k: v[0] for k, v in got.items()} == dict(want)
+    for (hour, sid), (n, share) in got.items():
+        assert abs(share - n / per_hour[hour]) < 1e-12

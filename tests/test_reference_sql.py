@@ -35,6 +35,7 @@ QUERIES = {
     "contract_accepted": producer.contract_accepted,
     "message_keys": producer.message_keys,
     "reject_problem_daily": producer.reject_problem_daily,
+    "trader_daily_flow": refine.trader_daily_flow,
 }
 
 

@@ -171,3 +171,24 @@ def key_skew_report(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
         (F.col("messages") / F.lit(total)).alias("share"),
         "rank",
     )
+
+
+def schema_rollout_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC hour of message time, each writer schema's share of the decodable frames.
+
+    Counts distinct messages whose frame decodes; follows a schema version
+    rolling out across producers. Repeated landings are dropped on the small
+    outcome columns, not on the message bytes.
+    """
+    pin_utc(spark)
+    cat = catalogue(spark, tables)
+    msgs = read_table(spark, tables, "trade_messages").select(*trades.MESSAGE_KEY, "timestamp", "value")
+    decoded = decode_frames(msgs, cat, record_type=cat.record_type(READER_SCHEMA_ID))
+    good = decoded.where(F.col("frame_error").isNull()).select(
+        *trades.MESSAGE_KEY, F.date_trunc("hour", "timestamp").alias("hour"), "schema_id"
+    )
+    per_schema = drop_repeated_landings(good).groupBy("hour", "schema_id").agg(F.count(F.lit(1)).alias("messages"))
+    hour_total = F.sum("messages").over(Window.partitionBy("hour"))
+    return per_schema.select(
+        "hour", "schema_id", F.col("messages").cast("long"), (F.col("messages") / hour_total).alias("share")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake import trades
+from ticklake.functions.money import cents, cents_to_amount
 from ticklake.functions.times import seconds_between
 from ticklake.operators.dedup import drop_repeated_landings, first_arrival
 from ticklake.operators.metrics import trader_window_metrics
@@ -329,3 +330,31 @@ def window_emit_latency(spark: SparkSession, tables: str) -> DataFrame:
         seconds_between(F.col("closed_at"), F.col("window.end")).alias("lag_seconds"),
         F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
     )
+
+
+def trader_daily_flow(spark: SparkSession, tables: str) -> DataFrame:
+    """Per trader and UTC day of event time: trades, bought and sold quantity, net flow, traded value.
+
+    Gold adds buys and sells alike; this report keeps them apart, so a
+    trader's net position change per day (bought - sold) can be followed.
+    Money is an exact cent sum. Partial aggregation absorbs hot traders.
+    """
+    silver = _silver(spark, tables)
+    c = cents(F.col("price"))
+    bought = F.when(F.col("side") == "BUY", F.col("quantity"))
+    sold = F.when(F.col("side") == "SELL", F.col("quantity"))
+    daily = silver.groupBy(F.to_date("trade_timestamp").alias("day"), "trader_id").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.coalesce(F.sum(bought), F.lit(0)).cast("long").alias("bought_quantity"),
+        F.coalesce(F.sum(sold), F.lit(0)).cast("long").alias("sold_quantity"),
+        F.sum(c * F.col("quantity")).alias("_value_cents"),
+    )
+    return daily.select(
+        "day",
+        "trader_id",
+        "trades",
+        "bought_quantity",
+        "sold_quantity",
+        (F.col("bought_quantity") - F.col("sold_quantity")).alias("net_quantity"),
+        cents_to_amount(F.col("_value_cents")).alias("traded_value"),
+    )
