@@ -64,9 +64,10 @@ def first_arrival_stream(
 ) -> DataFrame:
     """Streaming: keep the first arrival of each ``key``; later copies are dropped.
 
-    Two steps. Inside each micro-batch, rows are hash-partitioned by key and
-    the earliest arrival per key is kept (a vectorised pandas step; all
-    copies of a key in the batch meet in one task). Across micro-batches,
+    Two steps. Inside each micro-batch, the earliest arrival per key is kept
+    (a vectorised pandas step run before and after a hash repartition by
+    key, so copies are combined before the shuffle and all survivors of a
+    key meet in one task). Across micro-batches,
     Spark's stateful ``dropDuplicates`` drops keys already emitted; since a
     batch now holds one row per key, its choice is the earliest arrival.
 
@@ -80,9 +81,13 @@ def first_arrival_stream(
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     watermarked = df.withWatermark(event_time, delay)
+    earliest = _earliest_per_key(key, list(order))
     # The output schema carries the watermark marker of the event-time column,
-    # so the stateful dedup below still sees it after the pandas step.
-    local = watermarked.repartition(n, key).mapInPandas(_earliest_per_key(key, list(order)), watermarked.schema)
+    # so the stateful dedup below still sees it after the pandas steps. The
+    # first pass combines copies inside each input partition, so a hot key
+    # sends at most one row per partition through the shuffle.
+    combined = watermarked.mapInPandas(earliest, watermarked.schema)
+    local = combined.repartition(n, key).mapInPandas(earliest, watermarked.schema)
     if bounded:
         return local.dropDuplicatesWithinWatermark([key])
     return local.dropDuplicates([key])
