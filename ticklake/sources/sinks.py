@@ -47,6 +47,7 @@ def changelog(
     *,
     output_mode: str = "update",
     preview: bool = False,
+    preview_rows: int = 1000,
     name: str | None = None,
     trigger: dict[str, Any] | None = None,
 ) -> StreamingQuery:
@@ -54,14 +55,15 @@ def changelog(
 
     Meant for update-mode results, which a file sink cannot take. A batch
     that is run again after a failure overwrites its own folder, so the log
-    holds each batch once. With ``preview`` the rows are also printed,
-    untruncated.
+    holds each batch once. With ``preview`` each batch's first
+    ``preview_rows`` changed rows are also printed with untruncated values;
+    the log itself keeps every row.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         if preview:
-            batch.show(n=1000, truncate=False)
+            batch.show(n=preview_rows, truncate=False)
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if name:

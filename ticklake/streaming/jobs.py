@@ -25,6 +25,8 @@ from ticklake.sources.tables import read_table, stream_path, table_path
 from ticklake.sources.topic import land_messages, read_topic_stream
 from ticklake.streaming.layers import (
     LayerPaths,
+    bronze_records,
+    bronze_rows,
     bronze_to_gold_rows,
     start_bronze,
     start_gold,
@@ -270,7 +272,9 @@ def intake_rate_limit(spark: SparkSession, tables: str, *, max_messages: int = 1
     paths = _setup(spark, "rate-limit")
     topic = paths.table("topic")
     land_messages(read_table(spark, tables, "trade_messages"), topic, records_per_file=max_messages)
-    run_bronze(spark, tables, paths, max_files_per_trigger=1, topic_path=topic)
+    src = read_topic_stream(spark, topic, max_files_per_trigger=1)
+    good = bronze_rows(bronze_records(src, _catalogue(spark, tables)))
+    await_all([append_to_table(good, paths.table("bronze"), paths.checkpoint("bronze"))])
     bronze = spark.read.parquet(paths.table("bronze"))
     return bronze.groupBy("ingestion_time").agg(
         F.count(F.lit(1)).alias("messages"),
