@@ -292,13 +292,13 @@ def window_emit_latency(spark: SparkSession, tables: str) -> DataFrame:
     order = [*trades.ARRIVAL_ORDER, "trade_id"]
     silver = _silver(spark, tables).select(*order, "trade_timestamp")
     scanned = running_max_before(silver, order, "trade_timestamp", name="_before")
-    first_end = silver.agg(F.min("trade_timestamp")).first()[0]
-    if first_end is None:
+    first_us = silver.agg(F.min(F.unix_micros("trade_timestamp"))).first()[0]
+    if first_us is None:
         return spark.createDataFrame(
             [], "window struct<start:timestamp,end:timestamp>, trade_count bigint, closed_at timestamp, "
                 "lag_seconds double, late_rows bigint"
         )
-    lowest = F.floor(F.lit(int(first_end.timestamp() * 1_000_000)) / window_us) * window_us
+    lowest = F.floor(F.lit(int(first_us)) / window_us) * window_us
     ts = F.unix_micros("trade_timestamp")
     before = F.unix_micros("_before")
     raises = scanned.where(F.col("_before").isNull() | (F.col("trade_timestamp") > F.col("_before")))

@@ -104,10 +104,11 @@ def stress_roundtrip(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED,
     bad_ids = [f for fs in QUARANTINED_FAULTS.values() for f in fs] + REFUSED_FAULTS
     expected_silver = feed.where(~F.col("fault").isin(bad_ids)).select("trade_id").distinct().count()
     silver = spark.read.parquet(paths.table("silver"))
-    max_time = silver.agg(F.max("trade_timestamp")).first()[0]
+    max_us = silver.agg(F.max(F.unix_micros("trade_timestamp"))).first()[0]
+    watermark_us = (max_us or 0) - 10 * 60 * 1_000_000
     closed = silver.where(
-        F.window("trade_timestamp", trades.WINDOW).end <= F.lit(max_time) - F.expr(f"INTERVAL {trades.WATERMARK_DELAY}")
-    ).count() if max_time is not None else 0
+        F.unix_micros(F.window("trade_timestamp", trades.WINDOW).end) <= F.lit(watermark_us)
+    ).count() if max_us is not None else 0
     gold_count = spark.read.parquet(paths.table("gold")).agg(F.sum("trade_count")).first()[0] or 0
     checks = [
         ("feed_rows", total, checked.count()),
