@@ -108,3 +108,27 @@ def test_restart_neither_loses_nor_repeats(spark):
             q.stop()
     got = [r.trade_id for r in spark.read.parquet(f"{root}/out").orderBy("offset").collect()]
     assert got == ["a", "b", "c", "e", "f", "g"]
+
+
+def test_landing_dedup_modes(spark):
+    from conftest import tables
+    from ticklake.sources.catalogue import SchemaCatalogue
+    from ticklake.streaming.layers import bronze_records, bronze_rows
+
+    path = tables("sf0.001")
+    cat = SchemaCatalogue.from_table(spark.read.parquet(f"{path}/trade_schemas.parquet"))
+    msgs = spark.read.parquet(f"{path}/trade_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
+    first = msgs.orderBy("timestamp").limit(40)
+    root = run_folder(spark, "test-landing")
+    first.coalesce(1).write.parquet(f"{root}/topic")
+    time.sleep(0.02)
+    first.coalesce(1).write.mode("append").parquet(f"{root}/topic")  # the same 40 messages land again
+    good = first.where(F.col("value").isNotNull()).count()
+    counts = {}
+    for mode in ("global", "bounded", "off"):
+        src = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/topic")
+        rows = bronze_rows(bronze_records(src, cat, landing_dedup=mode))
+        await_all([append_to_table(rows, f"{root}/{mode}", f"{root}/ck-{mode}")])
+        counts[mode] = spark.read.parquet(f"{root}/{mode}").count()
+    assert counts["global"] == counts["bounded"] <= good
+    assert counts["off"] == 2 * counts["global"]
