@@ -55,15 +55,21 @@ def bronze_records(messages: DataFrame, catalogue: SchemaCatalogue, *, reader_sc
     * ``"off"``: no dedup, for sources that never re-deliver an offset (Kafka).
     """
     env = messages.select("topic", "partition", "offset", "timestamp", "value")
-    if landing_dedup == "global":
-        env = drop_repeated_landings(env)
-    elif landing_dedup == "bounded":
-        env = env.withWatermark("timestamp", landing_delay).dropDuplicatesWithinWatermark(trades.MESSAGE_KEY)
-    elif landing_dedup != "off":
-        raise ValueError(f"landing_dedup must be 'global', 'bounded' or 'off', not {landing_dedup!r}")
+    env = drop_landings(env, landing_dedup, time_col="timestamp", delay=landing_delay)
     return decode_frames(env, catalogue, record_type=catalogue.record_type(reader_schema_id))
 
 
+def drop_landings(df: DataFrame, mode: str, *, time_col: str, delay: str = "1 hour") -> DataFrame:
+    """Drop repeated landings of a message in a stream; ``mode`` as in ``bronze_records``."""
+    if mode == "global":
+        return drop_repeated_landings(df)
+    if mode == "bounded":
+        return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(trades.MESSAGE_KEY)
+    if mode == "off":
+        return df
+    raise ValueError(f"landing_dedup must be 'global', 'bounded' or 'off', not {mode!r}")
+
+
 def bronze_rows(decoded: DataFrame) -> DataFrame:
     """Good frames in the bronze layout: record struct ``data`` plus lineage."""
     return decoded.where(F.col("frame_error").isNull()).select(
@@ -91,9 +97,16 @@ def frame_quarantine_rows(decoded: DataFrame) -> DataFrame:
 
 def start_bronze(messages: DataFrame, catalogue: SchemaCatalogue, paths: LayerPaths, *,
                  trigger: dict[str, Any] | None = None, landing_dedup: str = "global") -> list[StreamingQuery]:
-    """Bronze and frame-quarantine queries over one topic stream."""
+    """Bronze and frame-quarantine queries over one topic stream.
+
+    Repeated landings carry the same bytes, so a bad frame's copies are all
+    bad: the quarantine query checks every landing where it is read and
+    drops repeats among the bad frames only, which keeps the message bytes
+    out of its shuffle and only bad keys in its state.
+    """
     good = bronze_rows(bronze_records(messages, catalogue, landing_dedup=landing_dedup))
-    bad = frame_quarantine_rows(bronze_records(messages, catalogue, landing_dedup=landing_dedup))
+    bad = frame_quarantine_rows(bronze_records(messages, catalogue, landing_dedup="off"))
+    bad = drop_landings(bad, landing_dedup, time_col="kafka_timestamp")
     return [
         append_to_table(good, paths.table("bronze"), paths.checkpoint("bronze"), trigger=trigger),
         append_to_table(bad, paths.table("frame_quarantine"), paths.checkpoint("frame_quarantine"), trigger=trigger),
