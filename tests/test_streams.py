@@ -132,3 +132,35 @@ def test_landing_dedup_modes(spark):
         counts[mode] = spark.read.parquet(f"{root}/{mode}").count()
     assert counts["global"] == counts["bounded"] <= good
     assert counts["off"] == 2 * counts["global"]
+
+
+def test_late_drops_match_a_replay_count(spark):
+    from conftest import tables
+    from ticklake import trades
+    from ticklake.operators.records import flatten_bronze, valid_trades
+    from ticklake.streaming import jobs
+
+    path = tables("sf0.001")
+    report = {r.layer: r for r in jobs.stream_late_drop(spark, path, batch_rows=100).collect()}
+    bronze = spark.read.parquet(f"{path}/bronze_trades.parquet")
+    flat = flatten_bronze(bronze)
+    order = [*trades.ARRIVAL_ORDER, "trade_id"]
+    # Arrival positions over all bronze rows (the replay's batches), then the valid ones.
+    positioned = sorted(flat.select(*order).collect(), key=lambda r: tuple(
+        (x is None, x) for x in r))
+    batch_of = {}
+    for pos, r in enumerate(positioned):
+        batch_of.setdefault(tuple(r), pos // 100)
+    valid = valid_trades(flat).select(*order, "trade_timestamp").collect()
+    by_batch = {}
+    for r in valid:
+        by_batch.setdefault(batch_of[tuple(r[:4])], []).append(r.trade_timestamp)
+    late = 0
+    for b in sorted(by_batch):
+        # The late filter of batch b uses the watermark from two batches back.
+        cut_source = [t for bb in by_batch if bb <= b - 2 for t in by_batch[bb]]
+        cut = max(cut_source) - dt.timedelta(minutes=10) if cut_source else None
+        if cut is not None:
+            late += sum(1 for t in by_batch[b] if t <= cut)
+    assert report["silver"].dropped_late == late
+    assert report["silver"].input_rows == bronze.count()

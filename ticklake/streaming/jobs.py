@@ -9,6 +9,7 @@ queries stop) and returns the resulting table read back in batch.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -225,22 +226,32 @@ def _dropped_late(queries: list[StreamingQuery]) -> int:
     return total
 
 
-def stream_late_drop(spark: SparkSession, tables: str, *, chunks: int = 20) -> DataFrame:
+# Messages per micro-batch when a table is replayed as a stream: the bounded
+# intake the bronze layer admits per trigger.
+REPLAY_BATCH = 100
+
+
+def stream_late_drop(spark: SparkSession, tables: str, *, batch_rows: int = REPLAY_BATCH) -> DataFrame:
     """Late rows dropped by the watermark when bronze and silver are replayed in arrival order.
 
-    Silver drops valid trades at or behind its watermark; gold drops rows of
-    windows already closed. One row per layer: rows in, rows out and rows
-    dropped as late (from the stateful operators' metrics).
+    Each feed is replayed ``batch_rows`` rows per micro-batch. Silver drops
+    valid trades at or behind its watermark; gold drops rows of windows
+    already closed. One row per layer: rows in, rows out and rows dropped as
+    late (from the stateful operators' metrics).
     """
     paths = _setup(spark, "late-drop")
-    bronze_feed = land_in_order(read_table(spark, tables, "bronze_trades"), paths.table("bronze_feed"),
-                                trades.ARRIVAL_ORDER, chunks=chunks)
-    silver_feed = land_in_order(read_table(spark, tables, "silver_trades"), paths.table("silver_feed"),
-                                trades.ARRIVAL_ORDER, chunks=chunks)
+    # The two feeds are independent: land them from two threads at once.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        landing = [
+            pool.submit(land_in_order, read_table(spark, tables, name), paths.table(f"{name}_feed"),
+                        trades.ARRIVAL_ORDER, rows_per_chunk=batch_rows)
+            for name in ("bronze_trades", "silver_trades")
+        ]
+        bronze_feed, silver_feed = (f.result() for f in landing)
+    # The two replays read different feeds, so they run side by side.
     silver_q = start_silver(stream_path(spark, bronze_feed, max_files_per_trigger=1), paths)
-    await_all(silver_q)
     gold_q = [start_gold(stream_path(spark, silver_feed, max_files_per_trigger=1), paths)]
-    await_all(gold_q)
+    await_all(silver_q + gold_q)
     rows = [
         ("silver", spark.read.parquet(bronze_feed).count(), spark.read.parquet(paths.table("silver")).count(),
          _dropped_late(silver_q[:1])),
@@ -250,14 +261,14 @@ def stream_late_drop(spark: SparkSession, tables: str, *, chunks: int = 20) -> D
     return spark.createDataFrame(rows, "layer string, input_rows bigint, output_rows bigint, dropped_late bigint")
 
 
-def stream_dedup_bounded(spark: SparkSession, tables: str, *, chunks: int = 20) -> DataFrame:
+def stream_dedup_bounded(spark: SparkSession, tables: str, *, batch_rows: int = REPLAY_BATCH) -> DataFrame:
     """Silver with trade-id dedup bounded by the watermark, over an arrival-ordered replay of bronze.
 
     State stays bounded; an id can come out again after its state expired.
     """
     paths = _setup(spark, "dedup-bounded")
     feed = land_in_order(read_table(spark, tables, "bronze_trades"), paths.table("bronze_feed"),
-                         trades.ARRIVAL_ORDER, chunks=chunks)
+                         trades.ARRIVAL_ORDER, rows_per_chunk=batch_rows)
     await_all(start_silver(stream_path(spark, feed, max_files_per_trigger=1), paths, dedup="bounded"))
     return spark.read.parquet(paths.table("silver"))
 
