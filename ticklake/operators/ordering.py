@@ -28,12 +28,26 @@ from ticklake.sources.tables import materialize
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
+# Target size of one slice, so a slice's sort fits a task whatever the table size.
+SLICE_BYTES = 256 * 1024 * 1024
 
 
 def _slices(df: DataFrame, slices: int | None) -> int:
+    """Slice count: at least the shuffle partitions, more when the input is large.
+
+    A range repartition with an explicit count is not split by AQE, so the
+    count is sized from the bytes the plan reads: the sum of its leaf
+    scans' sizes (plan-level estimates of joins can multiply sizes).
+    """
     if slices:
         return slices
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    except Exception:
+        return base
+    return max(base, size // SLICE_BYTES + 1)
 
 
 def number_rows(
