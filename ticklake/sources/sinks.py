@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 # Run until the data present at start is processed, then stop; backfills and tests.
 AVAILABLE_NOW = {"availableNow": True}
@@ -86,3 +87,39 @@ def await_all(queries: list[StreamingQuery], timeout_s: float = 3600.0) -> None:
             for other in queries:
                 other.stop()
             raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s} s")
+
+
+class LateRowCounter(StreamingQueryListener):
+    """Adds up, per query id, the rows stateful operators dropped behind the watermark.
+
+    A query keeps only its latest progress reports, so long replays are
+    counted as they go instead of from ``recentProgress``.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: dict[str, int] = {}
+        self.terminated: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        late = sum(int(op.numRowsDroppedByWatermark) for op in p.stateOperators)
+        self.dropped[str(p.id)] = self.dropped.get(str(p.id), 0) + late
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.terminated.add(str(event.id))
+
+    def wait_for(self, queries: list[StreamingQuery], timeout_s: float = 60.0) -> None:
+        """Block until the termination of each query has been delivered.
+
+        Events arrive in order, so by then all of a query's progress is counted.
+        """
+        deadline = time.monotonic() + timeout_s
+        want = {str(q.id) for q in queries}
+        while not want <= self.terminated and time.monotonic() < deadline:
+            time.sleep(0.05)

@@ -21,7 +21,7 @@ from ticklake.operators.records import flatten_record, missing_trader
 from ticklake.session import pin_utc, run_folder
 from ticklake.sources.catalogue import SchemaCatalogue
 from ticklake.sources.replay import land_in_order
-from ticklake.sources.sinks import append_to_table, await_all, latest_per_key
+from ticklake.sources.sinks import LateRowCounter, append_to_table, await_all, latest_per_key
 from ticklake.sources.tables import read_table, stream_path, table_path
 from ticklake.sources.topic import land_messages, read_topic_stream
 from ticklake.streaming.layers import (
@@ -217,15 +217,6 @@ def layered_restart(spark: SparkSession, tables: str, *, files: int = 6) -> Data
     return spark.read.parquet(paths.table("gold"))
 
 
-def _dropped_late(queries: list[StreamingQuery]) -> int:
-    total = 0
-    for q in queries:
-        for p in q.recentProgress:
-            for op in p.get("stateOperators", []):
-                total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
-
-
 # Messages per micro-batch when a table is replayed as a stream: the bounded
 # intake the bronze layer admits per trigger.
 REPLAY_BATCH = 100
@@ -249,14 +240,20 @@ def stream_late_drop(spark: SparkSession, tables: str, *, batch_rows: int = REPL
         ]
         bronze_feed, silver_feed = (f.result() for f in landing)
     # The two replays read different feeds, so they run side by side.
-    silver_q = start_silver(stream_path(spark, bronze_feed, max_files_per_trigger=1), paths)
-    gold_q = [start_gold(stream_path(spark, silver_feed, max_files_per_trigger=1), paths)]
-    await_all(silver_q + gold_q)
+    counter = LateRowCounter()
+    spark.streams.addListener(counter)
+    try:
+        silver_q = start_silver(stream_path(spark, bronze_feed, max_files_per_trigger=1), paths)
+        gold_q = [start_gold(stream_path(spark, silver_feed, max_files_per_trigger=1), paths)]
+        await_all(silver_q + gold_q)
+        counter.wait_for(silver_q + gold_q)
+    finally:
+        spark.streams.removeListener(counter)
     rows = [
         ("silver", spark.read.parquet(bronze_feed).count(), spark.read.parquet(paths.table("silver")).count(),
-         _dropped_late(silver_q[:1])),
+         counter.dropped.get(str(silver_q[0].id), 0)),
         ("gold", spark.read.parquet(silver_feed).count(), spark.read.parquet(paths.table("gold")).count(),
-         _dropped_late(gold_q)),
+         counter.dropped.get(str(gold_q[0].id), 0)),
     ]
     return spark.createDataFrame(rows, "layer string, input_rows bigint, output_rows bigint, dropped_late bigint")
 
