@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.partitioner import key_partition_column
 from ticklake.operators.contract import check_drafts
-from ticklake.operators.frames import encode_frames
+from ticklake.functions.times import iso_text
+from ticklake.operators.frames import encode_frames, record_struct
 from ticklake.operators.ordering import number_rows
 from ticklake.session import pin_utc, run_folder
 from ticklake.sources.catalogue import SchemaCatalogue
@@ -140,9 +141,6 @@ def publish_reject_log(spark: SparkSession, tables: str, *, folder: str | None =
 
 def encode_silver_frames(spark: SparkSession, tables: str) -> DataFrame:
     """Silver trades encoded as framed Avro messages of schema 1, keyed by trader."""
-    from ticklake.functions.times import iso_text
-    from ticklake.operators.frames import record_struct
-
     pin_utc(spark)
     cat = catalogue(spark, tables)
     silver = read_table(spark, tables, "silver_trades")
