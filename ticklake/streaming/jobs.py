@@ -243,7 +243,7 @@ def stream_late_drop(spark: SparkSession, tables: str, *, batch_rows: int = REPL
     counter = LateRowCounter()
     spark.streams.addListener(counter)
     try:
-        silver_q = start_silver(stream_path(spark, bronze_feed, max_files_per_trigger=1), paths)
+        silver_q = start_silver(stream_path(spark, bronze_feed, max_files_per_trigger=1), paths, with_quarantine=False)
         gold_q = [start_gold(stream_path(spark, silver_feed, max_files_per_trigger=1), paths)]
         await_all(silver_q + gold_q)
         counter.wait_for(silver_q + gold_q)
@@ -266,7 +266,8 @@ def stream_dedup_bounded(spark: SparkSession, tables: str, *, batch_rows: int =
     paths = _setup(spark, "dedup-bounded")
     feed = land_in_order(read_table(spark, tables, "bronze_trades"), paths.table("bronze_feed"),
                          trades.ARRIVAL_ORDER, rows_per_chunk=batch_rows)
-    await_all(start_silver(stream_path(spark, feed, max_files_per_trigger=1), paths, dedup="bounded"))
+    await_all(start_silver(stream_path(spark, feed, max_files_per_trigger=1), paths, dedup="bounded",
+                           with_quarantine=False))
     return spark.read.parquet(paths.table("silver"))
 
 

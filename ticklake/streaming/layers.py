@@ -129,14 +129,21 @@ def silver_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELAY, dedup
 
 
 def start_silver(bronze: DataFrame, paths: LayerPaths, *, trigger: dict[str, Any] | None = None,
-                 delay: str = trades.WATERMARK_DELAY, dedup: str = "exact") -> list[StreamingQuery]:
-    """Silver and quarantine queries over one bronze stream (one source, two sinks)."""
+                 delay: str = trades.WATERMARK_DELAY, dedup: str = "exact",
+                 with_quarantine: bool = True) -> list[StreamingQuery]:
+    """Silver and quarantine queries over one bronze stream (one source, two sinks).
+
+    ``with_quarantine=False`` starts the silver query alone, for replays that
+    only study dedup and lateness.
+    """
     clean = silver_rows(bronze, delay=delay, dedup=dedup)
-    rejected = quarantined_trades(flatten_bronze(bronze))
-    return [
-        append_to_table(clean, paths.table("silver"), paths.checkpoint("silver"), trigger=trigger),
-        append_to_table(rejected, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger=trigger),
-    ]
+    queries = [append_to_table(clean, paths.table("silver"), paths.checkpoint("silver"), trigger=trigger)]
+    if with_quarantine:
+        rejected = quarantined_trades(flatten_bronze(bronze))
+        queries.append(
+            append_to_table(rejected, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger=trigger)
+        )
+    return queries
 
 
 def gold_rows(silver: DataFrame, *, delay: str = trades.WATERMARK_DELAY) -> DataFrame:
