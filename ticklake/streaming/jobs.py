@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import trades
 from ticklake.operators.records import flatten_record, missing_trader
-from ticklake.session import pin_utc, run_folder
+from ticklake.session import pin_utc, run_folder, small_batch_job
 from ticklake.sources.catalogue import SchemaCatalogue
 from ticklake.sources.replay import land_in_order
 from ticklake.sources.sinks import LateRowCounter, append_to_table, await_all, latest_per_key
@@ -155,6 +155,7 @@ def _stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -
     query.stop()
 
 
+@small_batch_job
 def bronze_restart_exactly_once(spark: SparkSession, tables: str, *, files: int = 8, stop_after: Sequence[int] = (1, 2)) -> DataFrame:
     """Bronze stopped after some micro-batches and resumed from its checkpoint, until all is read.
 
@@ -177,6 +178,7 @@ def bronze_restart_exactly_once(spark: SparkSession, tables: str, *, files: int
     return _bronze_flat(spark, paths.table("bronze"))
 
 
+@small_batch_job
 def silver_restart_exactly_once(spark: SparkSession, tables: str, *, chunks: int = 6, stop_after: int = 2) -> DataFrame:
     """Silver stopped mid-stream and resumed from its checkpoint (dedup state and watermark kept).
 
@@ -193,6 +195,7 @@ def silver_restart_exactly_once(spark: SparkSession, tables: str, *, chunks: int
     return spark.read.parquet(paths.table("silver"))
 
 
+@small_batch_job
 def layered_restart(spark: SparkSession, tables: str, *, files: int = 6) -> DataFrame:
     """Bronze, silver and gold stopped part-way and resumed from their checkpoints.
 
@@ -222,6 +225,7 @@ def layered_restart(spark: SparkSession, tables: str, *, files: int = 6) -> Data
 REPLAY_BATCH = 100
 
 
+@small_batch_job
 def stream_late_drop(spark: SparkSession, tables: str, *, batch_rows: int = REPLAY_BATCH) -> DataFrame:
     """Late rows dropped by the watermark when bronze and silver are replayed in arrival order.
 
@@ -258,6 +262,7 @@ def stream_late_drop(spark: SparkSession, tables: str, *, batch_rows: int = REPL
     return spark.createDataFrame(rows, "layer string, input_rows bigint, output_rows bigint, dropped_late bigint")
 
 
+@small_batch_job
 def stream_dedup_bounded(spark: SparkSession, tables: str, *, batch_rows: int = REPLAY_BATCH) -> DataFrame:
     """Silver with trade-id dedup bounded by the watermark, over an arrival-ordered replay of bronze.
 
@@ -271,6 +276,7 @@ def stream_dedup_bounded(spark: SparkSession, tables: str, *, batch_rows: int =
     return spark.read.parquet(paths.table("silver"))
 
 
+@small_batch_job
 def intake_rate_limit(spark: SparkSession, tables: str, *, max_messages: int = 100) -> DataFrame:
     """Bronze fed at most ``max_messages`` topic messages per micro-batch.
 
