@@ -27,7 +27,7 @@ PASS_WORDS = 500_000
 #: Distinct benchmark words up to which only their postings are stored; beyond it the index holds all words.
 TERMS = 1_000_000
 
-_INDEX = "block long, doc_ids array<long>, n_words array<int>, terms array<long>, lengths array<int>, gaps binary"
+_INDEX = "block long, doc_ids array<long>, text_hashes array<long>, n_words array<int>, terms array<long>, lengths array<int>, gaps binary"
 
 
 def item_words(items: DataFrame) -> DataFrame:
@@ -68,12 +68,13 @@ def build_index(docs: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
                 gaps[starts] = at[order][starts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block], pa.int64()), pa.array([ids.slice(first, len(bounds) - 1).to_pylist()], pa.list_(pa.int64())),
+                     pa.array([batch["text_hash"].slice(first, len(bounds) - 1).to_pylist()], pa.list_(pa.int64())),
                      pa.array([words.counts], pa.list_(pa.int32())), pa.array([own], pa.list_(pa.int64())),
                      pa.array([lengths.astype(np.int32)], pa.list_(pa.int32())), pa.array([gaps.astype("<u4").tobytes()], pa.binary())],
-                    ["block", "doc_ids", "n_words", "terms", "lengths", "gaps"])
+                    ["block", "doc_ids", "text_hashes", "n_words", "terms", "lengths", "gaps"])
                 block += 1
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, _INDEX)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text")).mapInArrow(run, _INDEX)
 
 
 class Postings:
@@ -173,7 +174,7 @@ def search_index(index: DataFrame, items: list[tuple[str, list[int]]], size: int
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, reach: int = 0) -> DataFrame:
-    """(doc_id, n_words, hits, items) for every row of ``docs`` (doc_id, text, ...).
+    """(doc_id, text_hash, n_words, hits, items) for every row of ``docs`` (doc_id, text, ...).
 
     ``hits`` are the positions of the document's words inside any occurrence of
     ``size`` consecutive words of a ``benchmark`` item (item_id, text), or of a
@@ -192,15 +193,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
         if items:
             hits = search_index(index, [(r.item_id if r.item_id is not None else "null", r.words) for r in items], size, reach)
             found = hits if found is None else found.union(hits)
-    rows = index.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("row", "doc")).select("block", "row", "doc.*")
+    rows = index.select("block", F.posexplode(F.arrays_zip("doc_ids", "text_hashes", "n_words")).alias("row", "doc")).select("block", "row", "doc.*")
     if found is None:
-        return rows.select(F.col("doc_ids").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"),
+        return rows.select(F.col("doc_ids").alias("doc_id"), F.col("text_hashes").alias("text_hash"), F.col("n_words").cast("long").alias("n_words"),
                            F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
     found = keep(found.groupBy("block", "row").agg(
         F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")), "benchmark-hits")
     return rows.join(if_small(found, 400), ["block", "row"], "left").select(
-        F.col("doc_ids").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"),
+        F.col("doc_ids").alias("doc_id"), F.col("text_hashes").alias("text_hash"), F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

@@ -168,7 +168,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, size: int, percent: int
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text, ...).
+    """(doc_id, text_hash, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text, ...).
 
     Documents are linked if ``percent`` of their distinct shingles are common to
     both; a component is named by its smallest doc_id, and that document is kept.
@@ -192,11 +192,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = named.join(least, "component").select("digest", "component_id")
     alone = F.when(F.col("digest").isNull(), F.col("doc_id"))
-    return rows.drop("text_id", "bands").join(found, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", alone).alias("component_id")).withColumn(
+    return rows.drop("bands").join(found, "digest", "left").select(
+        "doc_id", F.col("text_id").alias("text_hash"), "n_shingles", F.coalesce("component_id", alone).alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document in ``documents``."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).drop("text_hash")

@@ -188,7 +188,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINI
 
 
 def judge(docs: DataFrame, model: LineModel) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with counts, base_failed, content_percent and kept, for every row.
+    """``docs`` (doc_id, text, ...) with text_hash, counts, base_failed, content_percent and kept, for every row.
 
     A document without words (a null or blank text) fails the word limit.
     """
@@ -204,11 +204,11 @@ def judge(docs: DataFrame, model: LineModel) -> DataFrame:
                 content.append(100 * total(good) // np.maximum(total(all_), 1))
             columns = [*np.concatenate(counts).T, np.concatenate(content)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns)],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_percent"])
+                [batch["doc_id"], batch["text_hash"], *(pa.array(c, pa.int64()) for c in columns)],
+                ["doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_percent"])
 
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_percent long")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text")).mapInArrow(
+        run, "doc_id long, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_percent long")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("content_percent") >= CONTENT_PERCENT))
 
@@ -216,4 +216,4 @@ def judge(docs: DataFrame, model: LineModel) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict for each of the ``documents``, by a model fitted on ``labels``."""
     docs = read_table(spark, folder, "documents")
-    return judge(docs, train_line_model(docs, read_table(spark, folder, "labels")))
+    return judge(docs, train_line_model(docs, read_table(spark, folder, "labels"))).drop("text_hash")
