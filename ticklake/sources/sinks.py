@@ -79,14 +79,15 @@ def latest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
     return last.select(*[F.col(f"_last.{c}").alias(c) for c in cols])
 
 
-def await_all(queries: list[StreamingQuery], timeout_s: float = 3600.0) -> None:
-    """Wait for queries started with a finite trigger; stop them and fail on timeout or error."""
-    for q in queries:
-        finished = q.awaitTermination(timeout_s)
-        if not finished:
-            for other in queries:
-                other.stop()
-            raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s} s")
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for queries started with a finite trigger, however long they take; if one fails, stop all and raise its error."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+    except Exception:
+        for q in queries:
+            q.stop()
+        raise
 
 
 class LateRowCounter(StreamingQueryListener):
@@ -114,12 +115,13 @@ class LateRowCounter(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         self.terminated.add(str(event.id))
 
-    def wait_for(self, queries: list[StreamingQuery], timeout_s: float = 60.0) -> None:
-        """Block until the termination of each query has been delivered.
+    def wait_for(self, queries: list[StreamingQuery], grace_s: float = 300.0) -> None:
+        """Block until the termination of each ended query has been delivered; raise if it does not arrive.
 
         Events arrive in order, so by then all of a query's progress is counted.
         """
-        deadline = time.monotonic() + timeout_s
-        want = {str(q.id) for q in queries}
-        while not want <= self.terminated and time.monotonic() < deadline:
+        deadline = time.monotonic() + grace_s
+        while missing := {str(q.id) for q in queries} - self.terminated:
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no termination event of {sorted(missing)}: late rows would be miscounted")
             time.sleep(0.05)
