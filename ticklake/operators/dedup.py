@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from typing import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,35 @@ def first_arrival(
     return kept.select(*[F.col(f"_kept.{c}").alias(c) for c in cols])
 
 
-def _earliest_per_key(key: str, order: list[str]):
-    """Per partition: the earliest row of each key, folded batch by batch (memory ~ distinct keys)."""
+def _earliest(rows: pa.Table, key: str, order: list[str]) -> pa.Table:
+    """The earliest row of each key; of equally early ones the first."""
+    columns = list(dict.fromkeys([key, *order]))
+    ranked = rows.select(columns).append_column("_row", pa.array(np.arange(len(rows))))
+    by_key = pc.sort_indices(ranked, sort_keys=[(c, "ascending") for c in ranked.column_names])
+    keys = ranked[key].combine_chunks().take(by_key) if len(rows) else by_key
+    opens = np.ones(len(rows), bool)
+    if len(rows) > 1:
+        opens[1:] = pc.fill_null(pc.not_equal(keys[1:], keys[:-1]), True).to_numpy(zero_copy_only=False)
+    return rows.take(pa.array(np.sort(by_key.to_numpy()[opens])))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            both = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            best = both.sort_values([key, *order], kind="stable").drop_duplicates(key, keep="first")
-        if best is not None and len(best):
-            yield best
+
+def _combine(key: str, order: list[str]):
+    """Before the shuffle: the earliest row of each key in every Arrow batch; nothing is kept between batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _earliest(pa.Table.from_batches([batch]), key, order).to_batches()
+
+    return run
+
+
+def _select(key: str, order: list[str]):
+    """After the shuffle: the earliest row of each key of the partition, by one sort at its end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            yield from _earliest(pa.Table.from_batches(held), key, order).to_batches(max_chunksize=10_000)
 
     return run
 
@@ -65,7 +86,7 @@ def first_arrival_stream(
     """Streaming: keep the first arrival of each ``key``; later copies are dropped.
 
     Two steps. Inside each micro-batch, the earliest arrival per key is kept
-    (a vectorised pandas step run before and after a hash repartition by
+    (an Arrow step run before and after a hash repartition by
     key, so copies are combined before the shuffle and all survivors of a
     key meet in one task). Across micro-batches,
     Spark's stateful ``dropDuplicates`` drops keys already emitted; since a
@@ -81,13 +102,12 @@ def first_arrival_stream(
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     watermarked = df.withWatermark(event_time, delay)
-    earliest = _earliest_per_key(key, list(order))
     # The output schema carries the watermark marker of the event-time column,
-    # so the stateful dedup below still sees it after the pandas steps. The
-    # first pass combines copies inside each input partition, so a hot key
-    # sends at most one row per partition through the shuffle.
-    combined = watermarked.mapInPandas(earliest, watermarked.schema)
-    local = combined.repartition(n, key).mapInPandas(earliest, watermarked.schema)
+    # so the stateful dedup below still sees it after the Arrow steps. The
+    # first pass combines copies inside each Arrow batch, so a hot key
+    # sends at most one row per batch through the shuffle.
+    combined = watermarked.mapInArrow(_combine(key, list(order)), watermarked.schema)
+    local = combined.repartition(n, key).mapInArrow(_select(key, list(order)), watermarked.schema)
     if bounded:
         return local.dropDuplicatesWithinWatermark([key])
     return local.dropDuplicates([key])
