@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake import trades
-from ticklake.functions.money import cents, cents_to_amount
+from ticklake.functions.money import beyond_cents, cents, cents_to_amount
 from ticklake.functions.times import seconds_between
 from ticklake.operators.dedup import drop_repeated_landings, first_arrival
 from ticklake.operators.metrics import trader_window_metrics
@@ -348,6 +348,7 @@ def trader_daily_flow(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.sum(bought), F.lit(0)).cast("long").alias("bought_quantity"),
         F.coalesce(F.sum(sold), F.lit(0)).cast("long").alias("sold_quantity"),
         F.sum(c * F.col("quantity")).alias("_value_cents"),
+        F.sum(beyond_cents(F.col("price")) * F.col("quantity")).alias("_rest"),
     )
     return daily.select(
         "day",
@@ -356,5 +357,5 @@ def trader_daily_flow(spark: SparkSession, tables: str) -> DataFrame:
         "bought_quantity",
         "sold_quantity",
         (F.col("bought_quantity") - F.col("sold_quantity")).alias("net_quantity"),
-        cents_to_amount(F.col("_value_cents")).alias("traded_value"),
+        (cents_to_amount(F.coalesce("_value_cents", F.lit(0))) + F.coalesce("_rest", F.lit(0.0))).alias("traded_value"),
     )
