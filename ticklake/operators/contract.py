@@ -196,7 +196,13 @@ def check_drafts(drafts: DataFrame, schema_text: str, *, payload: str = "payload
     _collect_names(schema, names)
     # Parse once, in a generator: filters on the verdict cannot be pushed below
     # it, so the optimizer never inlines the parse into each reference.
-    out = drafts.select("*", F.explode(F.array(F.try_parse_json(F.col(payload)))).alias("_v"))
+    # The parser ignores text after the first value. Inside an array, followed by
+    # a mark that no payload can hold, only a single whole value is accepted.
+    mark = F.md5(F.col(payload))
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(',"'), mark, F.lit('"]')))
+    out = drafts.select("*", F.explode(F.array(marked)).alias("_v"))
+    whole = F.try_variant_get("_v", "$[1]", "string") == mark
+    out = out.select(*drafts.columns, F.explode(F.array(F.when(whole, F.try_variant_get("_v", "$[0]", "variant")))).alias("_v"))
     out = out.withColumn("_is_object", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)))
     for stage in _stages(schema, names):
         out = out.withColumns(stage)
