@@ -1,0 +1,8 @@
+"""The session of the other tests serves these, too."""
+
+from __future__ import annotations
+
+import os
+import sys
+
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))

@@ -74,6 +74,8 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class RankEncoder(PartEncoder):
     """Texts to ids by a rank file."""
 
+    remembered = 200_000  # its merges take memory, too
+
     def __init__(self, ranks: dict[bytes, int]):
         import regex
         from tokenizers import Tokenizer, models, pre_tokenizers
@@ -162,6 +164,7 @@ def encode(docs: DataFrame, ranks_text: str, offsets: bool = False) -> DataFrame
                         (character - np.repeat(opens, np.diff(cuts))).astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "starts"][:len(columns)])
                 first += len(texts)
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, kind)
 

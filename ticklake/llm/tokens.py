@@ -55,6 +55,8 @@ def parts(text: str) -> list[str]:
 class PartEncoder:
     """Texts to the ids of a byte-level tokenizer, as little-endian 32-bit integers."""
 
+    remembered = REMEMBERED
+
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._known = tokenizer, {"\0": b""}
         vocabulary = tokenizer.get_vocab()
@@ -75,12 +77,16 @@ class PartEncoder:
     def encode_alone(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in self._ids(texts)]
 
+    def forget(self) -> None:
+        """Free the remembered parts, for the next user of this worker's memory."""
+        self._known = {"\0": b""}
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         known, cut = self._known, [parts(t) for t in texts]
         new = set().union(*cut).difference(known)
         words, alone = [k for k in new if k[:1] != "\0"], [k for k in new if k[:1] == "\0"]
         found = dict(zip(words, self.encode_words(words))) | dict(zip(alone, self.encode_alone([k[1:] for k in alone])))
-        if len(known) + len(found) <= REMEMBERED:
+        if len(known) + len(found) <= self.remembered:
             known.update(found)
             return [b"".join(map(known.__getitem__, keys)) for keys in cut]
         return [b"".join([known.get(k) or found.get(k, b"") for k in keys]) for keys in cut]
