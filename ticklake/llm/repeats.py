@@ -5,7 +5,8 @@ content-defined digits, the most significant first. The first digit is a
 fingerprint of the bytes after the window's anchor (its least short hash), which
 equal windows share; windows that are alone there are unique, and drop out with
 one row for a whole run of neighbours. The second digit covers all windows of a
-run at once. Only runs that differ there are compared window by window.
+run at once. Runs that share the first digit only are cut into ever shorter ones,
+each with a longer common part as its next digit, down to single windows.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.tables import if_small, keep, read_table
+from ticklake.llm.tables import keep, read_table
 from ticklake.llm.words import SLICE_BYTES, mix, powers, text_buffer
 
 #: Bytes of a string that is removed where it stands more than once.
 WINDOW_BYTES = 400
+#: Most windows of a run in each pass after the first.
+PASSES = (32, 8, 1)
 #: Bytes hashed to choose an anchor.
 ANCHOR_BYTES = 16
 
@@ -81,67 +84,78 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
     return text[new], start[new], last, anchor[new]
 
 
+#: A run of windows: its text (by doc_id and hash), the first and last start, its anchor and two digits.
+_RUN = "doc_id long, text_hash long, first int, last int, anchor int, digit long, rest long"
+
+
+def _run_batch(texts: list[pa.Array], columns: list[np.ndarray]) -> pa.RecordBatch:
+    kinds = (np.int32, np.int32, np.int32, np.int64, np.int64)
+    return pa.RecordBatch.from_arrays(
+        [*texts, *(pa.array(c.view(k) if k == np.int64 else c.astype(k)) for c, k in zip(columns, kinds))],
+        [part.split()[0] for part in _RUN.split(", ")])
+
+
 def window_runs(docs: DataFrame, size: int) -> DataFrame:
-    """(text_id, first, last, digit, rest) for every run of windows that share an anchor, over (text_id, text)."""
+    """Every run of neighbouring windows that share an anchor, over (doc_id, text_hash, text)."""
     def run(batches):
         for batch in batches:
             for row, data, bounds, offset in pieces(batch["text"], size):
                 text, first, last, anchor = _anchors(data, bounds, size)
                 digit = Spans(data, 0)(anchor, anchor + size - size // 2 + 1)
                 rest = mix(Spans(data, 1)(first, last + size) + (anchor - first).astype(np.uint64))
-                place = offset - bounds[:-1][text]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["text_id"].take(pa.array(text + row)), pa.array((first + place).astype(np.int32)), pa.array((last + place).astype(np.int32)),
-                     pa.array(digit.view(np.int64)), pa.array(rest.view(np.int64))], ["text_id", "first", "last", "digit", "rest"])
+                place, taken = offset - bounds[:-1][text], pa.array(text + row)
+                yield _run_batch([batch["doc_id"].take(taken), batch["text_hash"].take(taken)],
+                                 [first + place, last + place, anchor + place, digit, rest])
 
-    return docs.mapInArrow(run, "text_id string, first int, last int, digit long, rest long")
+    return docs.mapInArrow(run, _RUN)
 
 
-def _single_windows(runs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """(text_id, first, last, digit, rest, at, window) for every window of ``runs``."""
-    lists = keep(runs.groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "digit", "rest")).alias("runs")), "open-runs")
-    rows = texts.join(if_small(lists, 200), "text_id").select("text_id", "text", "runs")
+def shorter_runs(runs: DataFrame, docs: DataFrame, size: int, width: int) -> DataFrame:
+    """``runs`` cut at multiples of ``width`` before their anchors, with digits of their longer common part."""
+    lists = keep(runs.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last", "anchor", "digit")).alias("runs")), "open-runs")
+    lists = lists.withColumnRenamed("doc_id", "of").withColumnRenamed("text_hash", "hash")
+    rows = docs.join(lists, docs["doc_id"].eqNullSafe(lists["of"]) & (docs["text_hash"] == lists["hash"]))
 
     def run(batches):
         for batch in batches:
-            column, ids = batch["text"], batch["text_id"]
             for k, runs in enumerate(batch["runs"]):
-                data, _ = text_buffer(column.slice(k, 1))
-                found = runs.values.flatten()
-                first, last = (x.to_numpy().astype(np.int64) for x in found[:2])
-                of = np.repeat(np.arange(len(first)), last - first + 1)
-                at = first[of] + np.arange(len(of)) - np.concatenate([[0], np.cumsum(last - first + 1)])[:-1][of]
-                window = Spans(data, 1)(at, at + size)
-                taken = pa.array(of)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[k].as_py()] * len(of), pa.string()), found[2].take(taken), found[3].take(taken),
-                     pa.array((at - first[of]).astype(np.int32)), pa.array(window.view(np.int64))], ["text_id", "digit", "rest", "at", "window"])
-
-    return rows.mapInArrow(run, "text_id string, digit long, rest long, at int, window long")
+                data, _ = text_buffer(batch["text"].slice(k, 1))
+                first, last, anchor, digit = (x.to_numpy() for x in runs.values.flatten())
+                near, far = (anchor - last) // width, (anchor - first) // width
+                of = np.repeat(np.arange(len(first)), far - near + 1)
+                part = near[of] + np.arange(len(of)) - np.concatenate([[0], np.cumsum(far - near + 1)])[:-1][of]
+                anchor = anchor[of].astype(np.int64)
+                begin, end = anchor - part * width, anchor - (part + 1) * width + 1
+                first, last = np.maximum(first[of], end), np.minimum(last[of], begin)
+                digit = digit[of].view(np.uint64) + part.astype(np.uint64)
+                texts = [pa.array([batch[c][k].as_py()] * len(of), pa.int64()) for c in ("doc_id", "text_hash")]
+                spans = Spans(data, 1)
+                yield _run_batch(texts, [first, last, anchor, mix(spans(begin, end + size) + mix(digit)),
+                                         mix(spans(first, last + size) + mix(digit + (anchor - first).astype(np.uint64)))])
+
+    return rows.select("doc_id", "text_hash", "text", "runs").mapInArrow(run, _RUN)
 
 
 def repeated_spans(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
-    """(text_id, spans): where windows that stand more than once start in each text of (text_id, text).
+    """(doc_id, text_hash, spans): where windows that stand more than once start, over (doc_id, text_hash, text).
 
-    Spans are (first, last) starts. Copies of a text share a text_id, and count as often as they occur.
+    Spans are (first, last) starts. A pass drops runs whose digit is alone and
+    settles runs that are equal as a whole. Of each kind of run one goes on to
+    the next pass, if its digit has others to compare it with.
     """
-    runs = keep(window_runs(docs.select("text_id", "text"), size), "window-runs")
-    digits = runs.groupBy("digit").count().where("count > 1").select("digit")
-    open_ = keep(runs.join(digits, "digit", "left_semi"), "shared-digits")
-    groups = keep(open_.groupBy("digit", "rest").agg(F.count("*").alias("n"), F.min(F.struct("text_id", "first", "last")).alias("one")), "equal-runs")
-    mixed = groups.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit")
-    # Of equal runs one stands for all; runs whose digit has no other kind of run are settled.
-    single = groups.join(mixed, "digit", "left_semi").select("digit", "rest", "one.*")
-    chosen = docs.select("text_id", "text").join(if_small(single.select("text_id").distinct(), 64), "text_id", "left_semi")
-    windows = keep(_single_windows(single, chosen.dropDuplicates(["text_id"]), size), "single-windows")
-    twice = windows.groupBy("digit", "window").agg(F.count_distinct("rest", "at").alias("n")).where("n > 1").select("digit", "window")
-    inside = windows.join(twice, ["digit", "window"]).select("digit", "rest", "at").distinct()
-    inside = keep(inside.groupBy("digit", "rest").agg(F.collect_set("at").alias("starts")), "repeated-starts")
-    runs_twice = groups.where("n > 1").select("digit", "rest", F.lit(True).alias("whole"))
-    whole = open_.join(runs_twice, ["digit", "rest"], "left_semi").select("text_id", F.array(F.struct("first", "last")).alias("spans"))
-    alone = groups.where("n = 1").select("digit", "rest", "one.*").join(inside, ["digit", "rest"]).select(
-        "text_id", F.transform("starts", lambda x: F.struct((F.col("first") + x).alias("first"), (F.col("first") + x).alias("last"))).alias("spans"))
-    return whole.union(alone).groupBy("text_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+    runs, found = keep(window_runs(docs, size), "window-runs"), None
+    for width in (*PASSES, 0):
+        digits = runs.groupBy("digit").count().where("count > 1").select("digit")
+        shared = keep(runs.join(digits, "digit", "left_semi"), "shared-digits")
+        kinds = keep(shared.groupBy("digit", "rest").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "last", "anchor")).alias("one")), "kinds-of-run")
+        equal = shared.join(kinds.where("n > 1").select("digit", "rest"), ["digit", "rest"], "left_semi").select(
+            "doc_id", "text_hash", "first", "last")
+        found = equal if found is None else found.union(equal)
+        if width:
+            several = kinds.groupBy("digit").count().where("count > 1").select("digit")
+            runs = keep(shorter_runs(kinds.join(several, "digit", "left_semi").select("digit", "one.*"), docs, size, width), "shorter-runs")
+    return found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
@@ -153,7 +167,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
     shorter texts stay whole, and repeated rows remove each other's text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("text_id", F.md5("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     found = keep(repeated_spans(texts.where(F.octet_length("text") >= size), size), "repeated-spans")
 
     def run(batches):
@@ -179,7 +193,9 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
-    return texts.join(if_small(found, 400), "text_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    found = found.withColumnRenamed("doc_id", "of").withColumnRenamed("text_hash", "hash")
+    same = texts["doc_id"].eqNullSafe(found["of"]) & (texts["text_hash"] == found["hash"])
+    return texts.join(found, same, "left").select("doc_id", "text", "spans").mapInArrow(
         run, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 
