@@ -36,7 +36,7 @@ def test_earliest_rows_keep_old_dates():
 def test_draft_is_one_whole_object(spark):
     good = json.dumps(GOOD)
     cases = {good: True, f" {good} ": True, good + " x": False, good + good: False, f"{good},{good}": False,
-             good + '],["': False, f"[{good}]": False, "": False}
+             good + '],["': False, good[:-1] + ', "trader_id": "T9"}': True, f"[{good}]": False, "": False}
     df = spark.createDataFrame([(k,) for k in cases], "payload string")
     got = {r.payload: r.payload_is_object for r in check_drafts(df, json.dumps(TRADE_SCHEMA) if isinstance(TRADE_SCHEMA, dict) else TRADE_SCHEMA).collect()}
     assert got == cases

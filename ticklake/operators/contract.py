@@ -198,6 +198,8 @@ def check_drafts(drafts: DataFrame, schema_text: str, *, payload: str = "payload
     # it, so the optimizer never inlines the parse into each reference.
     # The parser ignores text after the first value. Inside an array, followed by
     # a mark that no payload can hold, only a single whole value is accepted.
+    # Of a repeated key the last value counts, as in most JSON readers.
+    drafts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.md5(F.col(payload))
     marked = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(',"'), mark, F.lit('"]')))
     out = drafts.select("*", F.explode(F.array(marked)).alias("_v"))

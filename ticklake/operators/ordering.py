@@ -18,7 +18,7 @@ from __future__ import annotations
 from typing import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,16 +96,21 @@ def number_rows(
 
 
 def _local_running_max(value: str, out: str):
-    """Per slice: the largest earlier ``value`` (as epoch micros), carried across Arrow batches."""
+    """Per slice: the largest earlier ``value`` (a long), carried across Arrow batches.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = np.nan
-        for pdf in batches:
-            v = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
-            running = np.fmax.accumulate(np.concatenate(([carry], v)))
-            pdf[out] = running[:-1]
-            carry = running[-1]
-            yield pdf
+    The other columns pass through as Arrow data, so dates of any century do.
+    """
+    none = np.iinfo(np.int64).min
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry = none
+        for batch in batches:
+            values = batch.column(value).fill_null(none).to_numpy(zero_copy_only=False)
+            running = np.maximum.accumulate(np.concatenate(([carry], values)))
+            before, carry = running[:-1], running[-1]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(before, pa.int64(), mask=before == none)], [*batch.schema.names, out]
+            )
 
     return run
 
@@ -130,14 +135,14 @@ def running_max_before(
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_local_before", T.DoubleType())])
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_local_before", T.LongType())])
     scanned = materialize(
-        ranged.mapInPandas(_local_running_max(micros, "_local_before"), out_schema),
+        ranged.mapInArrow(_local_running_max(micros, "_local_before"), out_schema),
         run_folder(df.sparkSession, "running-max"),
     )
     per_slice = scanned.groupBy("_slice").agg(F.max(micros).alias("_slice_max"))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_before"))
     joined = scanned.join(F.broadcast(per_slice), "_slice")
-    best = F.greatest(F.col("_local_before").cast("long"), F.col("_before"))
+    best = F.greatest("_local_before", "_before")
     return joined.select(*df.columns, F.timestamp_micros(best).alias(name))

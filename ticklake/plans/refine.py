@@ -282,53 +282,39 @@ def window_emit_latency(spark: SparkSession, tables: str) -> DataFrame:
     """When, in arrival order, the 10-minute watermark first closes each 15-minute window.
 
     The watermark after an arrival is the largest event time so far minus
-    the delay. Each arrival that raises the largest event time closes the
-    window ends it steps past; those ends are enumerated per arrival (their
-    number is bounded by the time span, not the row count) and joined to
-    the windows. late_rows counts a window's rows arriving after it closed.
+    the delay. late_rows counts a window's rows that arrive after it closed,
+    which are those with the watermark before them at the window's end or past it.
+
+    Only arrivals that raise the largest event time can close a window. They
+    raise it in arrival order, so a window is closed by the first of them in
+    the nearest later step of the watermark. Rows are reduced to one per window
+    and one per step first, and only these are put in order.
     """
     window_us = 15 * 60 * 1_000_000
     delay_us = 10 * 60 * 1_000_000
     order = [*trades.ARRIVAL_ORDER, "trade_id"]
     silver = _silver(spark, tables).select(*order, "trade_timestamp")
+    at, before = F.unix_micros("trade_timestamp"), F.unix_micros("_before")
     scanned = running_max_before(silver, order, "trade_timestamp", name="_before")
-    first_us = silver.agg(F.min(F.unix_micros("trade_timestamp"))).first()[0]
-    if first_us is None:
-        return spark.createDataFrame(
-            [], "window struct<start:timestamp,end:timestamp>, trade_count bigint, closed_at timestamp, "
-                "lag_seconds double, late_rows bigint"
-        )
-    lowest = F.floor(F.lit(int(first_us)) / window_us) * window_us
-    ts = F.unix_micros("trade_timestamp")
-    before = F.unix_micros("_before")
-    raises = scanned.where(F.col("_before").isNull() | (F.col("trade_timestamp") > F.col("_before")))
-    low = F.when(before.isNull(), lowest).otherwise(F.floor((before - delay_us) / window_us) * window_us)
-    high = F.floor((ts - delay_us) / window_us) * window_us
-    closes = raises.select(
-        F.explode(
-            F.when(high > low, F.sequence((low + window_us).cast("long"), high.cast("long"), F.lit(window_us)))
-        ).alias("_end_us"),
-        F.col("kafka_timestamp").alias("closed_at"),
-        F.struct(*order).alias("_closing"),
+    start = at - F.pmod(at, F.lit(window_us))
+    windows = scanned.groupBy((start + window_us).alias("_end")).agg(
+        F.count(F.lit(1)).alias("trade_count"),
+        F.count_if(before - delay_us >= start + window_us).alias("late_rows"),
     )
-    windows = silver.groupBy(F.window("trade_timestamp", trades.WINDOW).alias("window")).agg(
-        F.count(F.lit(1)).alias("trade_count")
-    ).withColumn("_end_us", F.unix_micros("window.end"))
-    closed = windows.join(closes, "_end_us", "left")
-    late = (
-        silver.withColumn("_end_us", F.unix_micros(F.window("trade_timestamp", trades.WINDOW).end))
-        .join(closes.select("_end_us", "_closing"), "_end_us")
-        .where(F.struct(*order) > F.col("_closing"))
-        .groupBy("_end_us")
-        .agg(F.count(F.lit(1)).alias("late_rows"))
+    mark = at - delay_us
+    steps = scanned.where(before.isNull() | (at > before)).groupBy((mark - F.pmod(mark, F.lit(window_us))).alias("_end")).agg(
+        F.min(F.struct(*order)).alias("_closing")
     )
-    out = closed.join(late, "_end_us", "left")
-    return out.select(
-        "window",
-        F.col("trade_count").cast("long"),
-        "closed_at",
-        seconds_between(F.col("closed_at"), F.col("window.end")).alias("lag_seconds"),
-        F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
+    onward = Window.orderBy(F.desc("_end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closed = windows.join(steps, "_end", "full").withColumn("_closing", F.last("_closing", ignorenulls=True).over(onward))
+    return closed.where(F.col("trade_count").isNotNull()).select(
+        F.struct(
+            F.timestamp_micros(F.col("_end") - window_us).alias("start"), F.timestamp_micros("_end").alias("end")
+        ).alias("window"),
+        "trade_count",
+        F.col("_closing.kafka_timestamp").alias("closed_at"),
+        seconds_between(F.col("_closing.kafka_timestamp"), F.timestamp_micros("_end")).alias("lag_seconds"),
+        "late_rows",
     )
 
 

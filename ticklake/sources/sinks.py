@@ -47,8 +47,7 @@ def changelog(
     checkpoint: str,
     *,
     output_mode: str = "update",
-    preview: bool = False,
-    preview_rows: int = 1000,
+    preview: str | None = None,
     name: str | None = None,
     trigger: dict[str, Any] | None = None,
 ) -> StreamingQuery:
@@ -56,15 +55,17 @@ def changelog(
 
     Meant for update-mode results, which a file sink cannot take. A batch
     that is run again after a failure overwrites its own folder, so the log
-    holds each batch once. With ``preview`` each batch's first
-    ``preview_rows`` changed rows are also printed with untruncated values;
-    the log itself keeps every row.
+    holds each batch once. With a folder for ``preview``, all changed rows of
+    each batch are also written there as JSON lines, to be followed by eye.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        written = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(written)
         if preview:
-            batch.show(n=preview_rows, truncate=False)
+            # From the written rows, so the state is not computed again.
+            rows = batch.sparkSession.read.schema(batch.schema).parquet(written)
+            rows.write.mode("overwrite").json(f"{preview}/batch_id={batch_id}")
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if name:

@@ -100,11 +100,11 @@ def gold_trader_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(paths.table("gold"))
 
 
-def gold_metrics_running(spark: SparkSession, tables: str, *, preview: bool = False) -> DataFrame:
+def gold_metrics_running(spark: SparkSession, tables: str) -> DataFrame:
     """Running trader window metrics (update mode); the last emitted row of each group."""
     paths = _setup(spark, "gold-running")
     silver = stream_path(spark, table_path(tables, "silver_trades"))
-    await_all([start_gold_preview(silver, paths, preview=preview)])
+    await_all([start_gold_preview(silver, paths)])
     changes = spark.read.parquet(paths.table("gold_changes"))
     return latest_per_key(changes, ["window", "trader_id"])
 

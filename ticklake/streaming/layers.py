@@ -158,10 +158,10 @@ def start_gold(silver: DataFrame, paths: LayerPaths, *, trigger: dict[str, Any]
 
 
 def start_gold_preview(silver: DataFrame, paths: LayerPaths, *, trigger: dict[str, Any] | None = None,
-                       delay: str = trades.WATERMARK_DELAY, preview: bool = False) -> StreamingQuery:
-    """Running gold: every changed group re-emitted each micro-batch (update mode) to a change log."""
+                       delay: str = trades.WATERMARK_DELAY) -> StreamingQuery:
+    """Running gold: every changed group re-emitted each micro-batch (update mode) to a change log and a readable preview."""
     return changelog(gold_rows(silver, delay=delay), paths.table("gold_changes"), paths.checkpoint("gold_changes"),
-                     output_mode="update", preview=preview, trigger=trigger)
+                     output_mode="update", preview=paths.table("gold_preview"), trigger=trigger)
 
 
 def bronze_to_gold_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELAY) -> DataFrame:
