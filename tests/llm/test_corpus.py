@@ -140,6 +140,13 @@ def test_reply_tree(spark):
     assert reply_trees.parse_turns(other.formatted) == [("user", rows[0][4]), ("assistant", rows[1][4]), ("user", "")]
 
 
+def test_conversations_with_nulls_and_repeats(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, None, None, None), (1, 0, "user", "c"), (1, 0, "user", "c"), (2, 5, "assistant", "")]
+    said = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in reply_trees.conversation_digests(said).collect()}
+    assert got == {None: (2, 1), 1: (3, 0), 2: (1, 0)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for run in (near_dedup.near_duplicates, repeats.remove_repeats, passages.near_passages, byte_bpe.round_trip, private_data.replace_private_data):

@@ -63,8 +63,9 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     messages takes about log2(n) of them. Branches rank by their mean score, then
     by leaf; ``best`` keeps that many of each tree. A reply to a message that is not
     there starts a path of its own, and a message_id must be unique in its tree.
-    Replies in a circle have no leaf and no path.
+    Replies in a circle have no leaf and no path, nor have messages without an id.
     """
+    messages = messages.where("message_id is not null")
     own = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     there = own.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("found"))
     own = own.join(there, ["tree_id", "parent_id"], "left").select(
@@ -100,8 +101,12 @@ def format_branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     """(tree_id, leaf_id, rank, formatted, mask) for each chosen path of the reply trees in ``messages``.
 
     ``mask`` lists the (start, end) characters to learn from. Null roles and
-    texts count as empty. A conversation is one value, so it must fit one task.
+    texts count as empty, and messages with a null tree_id are one tree. A
+    conversation is one value, so it must fit one task.
     """
+    # Joins never match nulls, so a number that no tree has stands for them.
+    unnamed = F.lit(-1 << 63)
+    messages = messages.withColumn("tree_id", F.coalesce(F.col("tree_id").cast("long"), unnamed))
     texts = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = reply_paths(messages, best).join(texts, ["tree_id", "message_id"]).groupBy("tree_id", "leaf_id", "rank").agg(
         F.array_sort(F.collect_list(F.struct("depth", "role", "text"))).alias("turns"))
@@ -117,7 +122,8 @@ def format_branches(messages: DataFrame, best: int | None = None) -> DataFrame:
                      pa.array(masks, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                     ["tree_id", "leaf_id", "rank", "formatted", "mask"])
 
-    return turns.mapInArrow(run, "tree_id long, leaf_id long, rank int, formatted string, mask array<struct<start: int, end: int>>")
+    done = turns.mapInArrow(run, "tree_id long, leaf_id long, rank int, formatted string, mask array<struct<start: int, end: int>>")
+    return done.withColumn("tree_id", F.nullif("tree_id", unnamed))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
