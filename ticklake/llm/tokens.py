@@ -8,6 +8,7 @@ wherever they stand.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
@@ -58,6 +59,8 @@ class PartEncoder:
     remembered = REMEMBERED
 
     def __init__(self, tokenizer: Tokenizer):
+        # Spark runs a task for each core; more threads in each would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._known = tokenizer, {"\0": b""}
         vocabulary = tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that begin with a blank
@@ -92,7 +95,7 @@ class PartEncoder:
         return [b"".join([known.get(k) or found.get(k, b"") for k in keys]) for keys in cut]
 
 
-def groups(texts: list[str | None], size: int = 1 << 21) -> Iterable[list[str]]:
+def groups(texts: list[str | None], size: int = 1 << 19) -> Iterable[list[str]]:
     """Runs of texts of about ``size`` characters; null counts as empty."""
     run, chars = [], 0
     for text in texts:
