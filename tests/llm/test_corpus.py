@@ -107,6 +107,9 @@ def test_byte_bpe_is_tiktoken(docs):
     own = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, special_tokens={}, mergeable_ranks=byte_bpe.read_ranks(token_files.read_file(path)))
     want = Counter((i, tuple(own.encode_ordinary(t or "")), (t or "").encode()) for i, t in TEXTS)
     assert Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in byte_bpe.round_trip(docs).collect()) == want
+    ranks = token_files.read_file(path)
+    apart = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    assert Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in apart.collect()) == want
 
 
 def test_quality(spark, docs):

@@ -74,7 +74,7 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class RankEncoder(PartEncoder):
     """Texts to ids by a rank file."""
 
-    remembered = 200_000  # its merges take memory, too
+    remembered = 100_000  # its merges take memory, too
 
     def __init__(self, ranks: dict[bytes, int]):
         import regex
@@ -139,6 +139,45 @@ def _table(ranks_text: str) -> ByteTable:
     return ByteTable(read_ranks(ranks_text))
 
 
+def _encode_batches(batches, ranks_text: str, offsets: bool = False):
+    encoder, table = _encoder(ranks_text), _table(ranks_text)
+    for batch in batches:
+        first = 0
+        for texts in groups(batch["text"].to_pylist()):
+            found = encoder(texts)
+            ids = np.frombuffer(b"".join(found), np.int32)
+            cuts = pa.array(np.cumsum([0, *(len(x) // 4 for x in found)]), pa.int32())
+            columns = [batch["doc_id"].slice(first, len(texts)), pa.ListArray.from_arrays(cuts, pa.array(ids))]
+            if offsets:
+                data, begins = table.decode(ids)
+                character = np.cumsum((data & 0xC0) != 0x80)[begins] - 1
+                opens = np.cumsum([0, *map(len, texts)])[:-1]
+                columns.append(pa.ListArray.from_arrays(cuts, pa.array(
+                    (character - np.repeat(opens, np.diff(cuts))).astype(np.int32))))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "starts"][:len(columns)])
+            first += len(texts)
+    encoder.forget()
+
+
+def _decode_batches(batches, ranks_text: str):
+    table = _table(ranks_text)
+    for batch in batches:
+        ids = batch["ids"]
+        for first in range(0, len(ids), 256):
+            part = ids.slice(first, 256)
+            data, begins = table.decode(part.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+            counts = np.concatenate([[0], np.cumsum(part.value_lengths().fill_null(0).to_numpy())])
+            cuts = np.append(begins, len(data))[counts].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].slice(first, 256), part,
+                 pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(cuts.tobytes()), pa.py_buffer(data.tobytes())])],
+                ["doc_id", "ids", "decoded"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def encode(docs: DataFrame, ranks_text: str, offsets: bool = False) -> DataFrame:
     """(doc_id, ids) of every row of ``docs`` (doc_id, text, ...); a null text has no ids.
 
@@ -146,27 +185,7 @@ def encode(docs: DataFrame, ranks_text: str, offsets: bool = False) -> DataFrame
     that begins inside a character has that character's number.
     """
     kind = "doc_id long, ids array<int>" + ", starts array<int>" * offsets
-
-    def run(batches):
-        encoder, table = _encoder(ranks_text), _table(ranks_text)
-        for batch in batches:
-            first = 0
-            for texts in groups(batch["text"].to_pylist()):
-                found = encoder(texts)
-                ids = np.frombuffer(b"".join(found), np.int32)
-                cuts = pa.array(np.cumsum([0, *(len(x) // 4 for x in found)]), pa.int32())
-                columns = [batch["doc_id"].slice(first, len(texts)), pa.ListArray.from_arrays(cuts, pa.array(ids))]
-                if offsets:
-                    data, begins = table.decode(ids)
-                    character = np.cumsum((data & 0xC0) != 0x80)[begins] - 1
-                    opens = np.cumsum([0, *map(len, texts)])[:-1]
-                    columns.append(pa.ListArray.from_arrays(cuts, pa.array(
-                        (character - np.repeat(opens, np.diff(cuts))).astype(np.int32))))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "starts"][:len(columns)])
-                first += len(texts)
-        encoder.forget()
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, kind)
+    return _texts(docs).mapInArrow(lambda batches: _encode_batches(batches, ranks_text, offsets), kind)
 
 
 def decode(encoded: DataFrame, ranks_text: str) -> DataFrame:
@@ -174,30 +193,18 @@ def decode(encoded: DataFrame, ranks_text: str) -> DataFrame:
 
     Null ids decode to no bytes; an id that the rank file lacks is an error.
     """
-    def run(batches):
-        table = _table(ranks_text)
-        for batch in batches:
-            ids = batch["ids"]
-            for first in range(0, len(ids), 256):
-                part = ids.slice(first, 256)
-                data, begins = table.decode(part.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-                counts = np.concatenate([[0], np.cumsum(part.value_lengths().fill_null(0).to_numpy())])
-                cuts = np.append(begins, len(data))[counts].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, 256), part,
-                     pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(cuts.tobytes()), pa.py_buffer(data.tobytes())])],
-                    ["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decode_batches(batches, ranks_text), "doc_id long, ids array<int>, decoded binary")
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """(doc_id, ids, decoded) of every row of ``docs``.
+    """(doc_id, ids, decoded) of every row of ``docs``, encoded and decoded by the same worker.
 
     ``ranks_path`` is the path of a rank file, byte_bpe_multi_50k.tiktoken in the folder TOKENIZER_DIR unless given.
     """
     ranks = read_file(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks)
+    return _texts(docs).mapInArrow(
+        lambda batches: _decode_batches(_encode_batches(batches, ranks), ranks), "doc_id long, ids array<int>, decoded binary")
 
 
 def digests(found: DataFrame) -> DataFrame:
