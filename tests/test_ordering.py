@@ -46,3 +46,12 @@ def test_running_max_before(spark):
     for i, _, t in sorted(rows):
         assert got[i] == best
         best = t if best is None else max(best, t)
+
+
+def test_running_max_with_old_dates(spark):
+    old, new = dt.datetime(1600, 1, 1), dt.datetime(2025, 6, 2)
+    df = spark.createDataFrame([(1, old), (2, new), (3, old), (4, None), (5, new)], "id long, t timestamp_ntz")
+    df = df.withColumn("t", df["t"].cast("timestamp"))
+    found = running_max_before(df, ["id"], "t", name="m", slices=2)
+    got = {r.id: r.m for r in found.selectExpr("id", "cast(m as string) AS m").collect()}
+    assert got == {1: None, 2: "1600-01-01 00:00:00", 3: "2025-06-02 00:00:00", 4: "2025-06-02 00:00:00", 5: "2025-06-02 00:00:00"}
