@@ -143,6 +143,13 @@ def test_reply_tree(spark):
     assert reply_trees.parse_turns(other.formatted) == [("user", rows[0][4]), ("assistant", rows[1][4]), ("user", "")]
 
 
+def test_replies_that_lead_to_a_circle_have_no_path(spark):
+    rows = [(1, 1, 2, 0.0), (1, 2, 1, 0.0), (1, 3, 2, 0.0), (2, 1, None, 0.0), (2, 2, 1, 0.0), (2, 3, 2, 0.0)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, score double")
+    found = reply_trees.reply_paths(messages).select("tree_id", "leaf_id", "depth", "message_id").collect()
+    assert sorted(map(tuple, found)) == [(2, 3, 1, 1), (2, 3, 2, 2), (2, 3, 3, 3)]
+
+
 def test_conversations_with_nulls_and_repeats(spark):
     rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, None, None, None), (1, 0, "user", "c"), (1, 0, "user", "c"), (2, 5, "assistant", "")]
     said = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")

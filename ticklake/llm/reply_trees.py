@@ -55,6 +55,14 @@ def chain_turns(conversations: DataFrame) -> DataFrame:
         "parent_id", F.when(F.col("message_id") > 1, F.col("message_id") - 1)).withColumn("score", F.lit(0.0))
 
 
+def _further(rows: DataFrame, jumps: DataFrame) -> DataFrame:
+    """``rows`` moved up the tree by the jump of the message each has reached; those at a root stay out of the join."""
+    far = jumps.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("score").alias("gain"))
+    moved = rows.where("up is not null").join(far, ["tree_id", "up"]).withColumns(
+        {"up": F.col("next"), "steps": F.col("steps") + F.col("more"), "score": F.col("score") + F.col("gain")})
+    return moved.select(rows.columns).union(rows.where("up is null"))
+
+
 def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     """(tree_id, leaf_id, rank, depth, message_id) for each message on each root-to-leaf path.
 
@@ -63,7 +71,7 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     messages takes about log2(n) of them. Branches rank by their mean score, then
     by leaf; ``best`` keeps that many of each tree. A reply to a message that is not
     there starts a path of its own, and a message_id must be unique in its tree.
-    Replies in a circle have no leaf and no path, nor have messages without an id.
+    Replies in a circle, and those that lead up to one, have no path, nor have messages without an id.
     """
     messages = messages.where("message_id is not null")
     own = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
@@ -75,18 +83,13 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
                            ["tree_id", "message_id"], "left_anti")
     ends = keep(leaves, "leaves")
     last = ends.select("tree_id", F.col("message_id").alias("leaf_id"), "up", "steps", "score")
-    while not last.where("up is not null").isEmpty():
-        far = jumps[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
-                               F.col("steps").alias("more"), F.col("score").alias("gain"))
+    longest = jumps[0].count()
+    while 1 << len(jumps) - 1 < longest and not last.where("up is not null").isEmpty():
         # A leaf's row has come as far as the last table reaches, so it goes on by just that table.
-        last = keep(last.join(far, ["tree_id", "up"], "left").select(
-            "tree_id", "leaf_id", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score")), "branches")
-        jumps.append(keep(jumps[-1].join(far, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score")), "replies"))
+        last, further = keep(_further(last, jumps[-1]), "branches"), keep(_further(jumps[-1], jumps[-1]), "replies")
+        jumps.append(further)
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("score") / F.col("steps")), "leaf_id")
-    chosen = last.withColumn("rank", F.row_number().over(order))
+    chosen = last.where("up is null").withColumn("rank", F.row_number().over(order))
     chosen = chosen.where(F.col("rank") <= best) if best else chosen
     paths = chosen.select("tree_id", "leaf_id", "rank", F.col("steps").alias("depth"), F.col("leaf_id").alias("message_id"))
     for k in reversed(range(len(jumps))):
