@@ -28,9 +28,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: a row with its smallest doc_id."""
-    found = near_dedup.near_duplicates(docs).where("kept").select("doc_id", "text_hash")
-    return _only(docs, found).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the row with its smallest doc_id, then text hash.
+
+    A row without a doc_id stands for a group only if all its rows have none.
+    Texts without words are in no group; only their repeated rows go.
+    """
+    alone = F.when(F.col("component").isNull(), F.struct("doc_id", "text_hash"))
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("least")
+    found = near_dedup.near_duplicates(docs).groupBy("component", alone.alias("alone")).agg(least)
+    rows = _only(docs, found.select("least.doc_id", "least.text_hash"))
+    return rows.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

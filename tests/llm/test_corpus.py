@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ticklake.llm import byte_bpe, decontaminate, near_dedup, passages, private_data, quality, repeats, reply_trees, token_files, web_archive
 
 WORDS = [a + b + c for a in "bcdfg" for b in "aeiou" for c in ("", "n", "st", "é")]
@@ -56,6 +57,12 @@ def test_near_duplicates_match_all_pairs(docs):
     assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()) == want
 
 
+def test_one_of_each_keeps_all_distinct_texts(spark):
+    rows = [(None, text(50, 80)), (None, text(51, 80)), (7, text(52, 80)), (7, text(53, 80)), (8, BASE), (9, BASE), (None, BASE), (8, BASE)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:5])
+
+
 def test_repeats_match_brute_force(docs):
     data, size = [(i, (t or "").encode()) for i, t in TEXTS], 400
     seen = Counter(t[k:k + size] for _, t in data for k in range(len(t) - size + 1))

@@ -168,11 +168,12 @@ def confirmed_links(docs: DataFrame, members: DataFrame, size: int, percent: int
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text, ...).
+    """(doc_id, text_hash, n_shingles, component, component_id, kept) for every row of ``docs`` (doc_id, text, ...).
 
     Documents are linked if ``percent`` of their distinct shingles are common to
     both; a component is named by its smallest doc_id, and that document is kept.
-    Null and wordless texts are linked with nothing. Rows that repeat a doc_id
+    ``component`` tells components apart whatever their doc_ids are.
+    Null and wordless texts are linked with nothing and have no component. Rows that repeat a doc_id
     are judged by their own texts. A null doc_id never names a component that
     has another one; if all are null, component_id is null and all are kept.
     """
@@ -190,13 +191,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
         components(links).withColumnRenamed("node", "digest"), "digest", "left").select(
         "digest", "least_id", F.coalesce("component", "digest").alias("component"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    found = named.join(least, "component").select("digest", "component_id")
+    found = named.join(least, "component").select("digest", "component", "component_id")
     alone = F.when(F.col("digest").isNull(), F.col("doc_id"))
     return rows.drop("bands").join(found, "digest", "left").select(
-        "doc_id", F.col("text_id").alias("text_hash"), "n_shingles", F.coalesce("component_id", alone).alias("component_id")).withColumn(
+        "doc_id", F.col("text_id").alias("text_hash"), "n_shingles", "component", F.coalesce("component_id", alone).alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document in ``documents``."""
-    return near_duplicates(read_table(spark, folder, "documents")).drop("text_hash")
+    return near_duplicates(read_table(spark, folder, "documents")).drop("text_hash", "component")
