@@ -134,6 +134,18 @@ def test_private_data(spark):
     assert (first.n_entities, first.moved, second.text, second.n_entities) == (5, 5, None, 0)
 
 
+def test_private_data_of_any_script(spark):
+    # Made-up people and secrets; the masked password has nothing to replace.
+    said = ["password=********", "Dr 王明", "Dr Անի Սարյան", "Herr 김철 박민수", "password=*****a1", "password=*****b1", "_@_.org _@_.com", "Mr ΠΑΠΑΣ", "password=٣٤٥٦٧٨"]
+    rows = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    got = [r.text for r in private_data.replace_private_data(rows, b"key").orderBy("doc_id").collect()]
+    assert got[0] == said[0] and got[4] != got[5] and len(got[1]) == len(said[1])
+    assert not any(w in g for g, s in zip(got[1:], said[1:]) for w in s.split(" ")[1:] or [s])
+    every = [{"kind": "secret", "same": f"*****{c}", "text": f"*****{c}"} for c in "abcdefghijklmnopqrstuvwxyz"]
+    moved = private_data.settle_collisions(spark.createDataFrame(every, "kind string, same string, text string"), b"key")
+    assert moved.count() == 26
+
+
 def test_archives(spark, tmp_path):
     pages = spark.createDataFrame([(3, "u", "<p>é"), (1, None, "<p>é"), (1, None, "<p>é"), (4, "u", None), (5, "u", "")], "page_id long, url string, html string")
     web_archive.write_archives(pages, str(tmp_path / "out"))

@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
+import unicodedata
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +31,11 @@ GIVEN = {"latin": {"f": "Ada Clara Elena Greta Ines Julia Lena Marta Nora Rosa S
                       "x": "Саша Женя Валя Никита Слава Юля".split()},
          "greek": {"f": "Άννα Ελένη Ζωή Ιρένα Μαρία Σοφία".split(), "m": "Αλέξης Γιώργος Κώστας Νίκος Πέτρος Σταύρος".split(),
                    "x": "Αλέξ Ντένη Βάλια Κριστ Μάκη Σάσα".split()}}
-#: Letters of each script, as (first, last) of lower and of upper case; other letters stay as they are.
-ALPHABETS = (("az", "AZ"), ("ая", "АЯ"), ("αω", "ΑΡ"))
+#: Letters that stand in for those of a script, in lower case; other scripts use the letters around the original.
+ALPHABETS = {"LATIN": "abcdefghijklmnopqrstuvwxyz", "CYRILLIC": "абвгдежзийклмнопрстуфхцчшщъыьэюя", "GREEK": "αβγδεζηθικλμνξοπρστυφχψω",
+             "CJK": "".join(map(chr, range(0x4E00, 0x9FA6))), "HANGUL": "".join(map(chr, range(0xAC00, 0xD7A4)))}
+#: Attempts after which a surrogate grows by a letter, so that a free one is always found.
+GROW_AFTER = 4
 
 _NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
 PATTERNS = {
@@ -71,6 +76,8 @@ def find_entities(text: str | None) -> list[Entity]:
     for match in _ANY.finditer(text) if text and _HINT.search(text) else ():
         kind = match.lastgroup[:-1] if match.lastgroup[-1] == "_" else "name"
         start, end = match.span("name" if kind == "name" else 0)
+        if not _replaceable(text[start:end]):
+            continue
         if kind == "name":
             kind = "name-" + _GENDER[match["title"]]
         found.append(Entity(kind, start, end, text[start:end]))
@@ -85,22 +92,45 @@ def _stream(key: bytes, *parts: object):
         block += 1
 
 
-def _alike(text: str, stream, digits: str = "0123456789", letters: str | None = None) -> str:
+def _script(letter: str) -> str:
+    return unicodedata.name(letter, "").split(" ")[0].split("-")[0]
+
+
+@lru_cache(4096)
+def _pool(c: str) -> str:
+    """What may stand in for a digit or a lower-case letter; nothing for any other character."""
+    if c.isdecimal():
+        zero = ord(c) - unicodedata.decimal(c)
+        return "".join(map(chr, range(zero, zero + 10)))
+    if not c.isalpha():
+        return ""
+    script, block = _script(c), ord(c) & ~0x7F
+    return ALPHABETS.get(script) or "".join(
+        x for x in map(chr, range(block, block + 128)) if x.isalpha() and x == x.lower() and len(x.upper()) == 1 and _script(x) == script) or ALPHABETS["LATIN"]
+
+
+def _alike(text: str, stream, letters: str | None = None) -> str:
     """Each digit and letter replaced by another of its kind, script and case."""
     out = []
     for c in text:
-        if c in "0123456789":
-            c = digits[(next(stream) << 8 | next(stream)) % len(digits)]
-        elif c.isalpha():
-            for first, last in (pair for script in ALPHABETS for pair in script):
-                if first <= c <= last:
-                    pool = letters if letters and c.islower() else [chr(x) for x in range(ord(first), ord(last) + 1)]
-                    c = pool[(next(stream) << 8 | next(stream)) % len(pool)]
-                    break
+        low = c.lower() if len(c.lower()) == 1 else c
+        pool = letters if letters and c.isalpha() else _pool(low)
+        if pool:
+            new = pool[(next(stream) << 8 | next(stream)) % len(pool)]
+            c = new.upper() if c != low else new
         out.append(c)
     return "".join(out)
 
 
+def _replaceable(text: str) -> bool:
+    return any(c.isalpha() or c.isdecimal() for c in text)
+
+
+def _grown(text: str, attempt: int) -> str:
+    """``text`` with more letters of its own script the more attempts were in vain."""
+    return text + next((c for c in reversed(text) if c.isalpha()), "a") * (attempt // GROW_AFTER)
+
+
 def _luhn(digits: str) -> str:
     """The check digit that completes a card number."""
     total = sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(reversed(digits)))
@@ -113,17 +143,19 @@ def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
     stream = _stream(key, kind, same, attempt)
     if kind == "email":
         local, _, host = entity.text.lower().partition("@")
-        return f"{_alike(local, stream)}@{_alike(host.split('.')[0], stream)}.example.net"
+        return f"{_alike(_grown(local, attempt), stream)}@{_alike(host.split('.')[0], stream)}.example.net"
     if kind == "ip":
         return ".".join(["10", *(str(next(stream)) for _ in range(3))])
     if kind.startswith("name"):
-        script = "cyrillic" if re.search("[а-яА-Я]", same) else "greek" if re.search("[α-ωΑ-Ω]", same) else "latin"
         words = entity.text.split(" ")
-        given = GIVEN[script][kind[-1]][next(stream) % len(GIVEN[script][kind[-1]])]
-        return " ".join([given] * (len(words) > 1) + [_alike(words[-1], stream)])
+        listed = GIVEN.get(_script(words[0][0]).lower())
+        draw = next(stream)
+        given = listed[kind[-1]][draw % len(listed[kind[-1]])] if listed else _alike(words[0], stream)
+        return " ".join([given] * (len(words) > 1) + [_alike(_grown(words[-1], attempt), stream)])
     if kind == "secret":
         start = 4 if same.startswith("AKIA") else 0
-        return same[:start] + _alike(same[start:], stream, letters="abcdef" if re.fullmatch("[0-9a-f]+", same) else None)
+        rest = same[start:] if start else _grown(same, attempt)
+        return same[:start] + _alike(rest, stream, letters="abcdef" if re.fullmatch("[0-9a-f]+", same) else None)
     fixed = {"card": 1, "iban": 2, "phone": 1 if entity.text[0] == "+" else 0}.get(kind, 0)
     new = same[:fixed] + _alike(same[fixed:], stream)
     if kind == "card" and _luhn(same[:-1]) == same[-1]:
