@@ -146,6 +146,12 @@ def test_private_data_of_any_script(spark):
     assert moved.count() == 26
 
 
+def test_secrets_of_letters_alone():
+    # Made-up secrets, in texts without a digit.
+    for said in ("password=correcthorse", 'token = "abcdefghij"', "sk-" + "abcdefgh" * 2, "ghp_" + "abcdefgh" * 2, "AKIA" + "ABCDEFGH" * 2):
+        assert [e.kind for e in private_data.find_entities("it is " + said)] == ["secret"], said
+
+
 def test_archives(spark, tmp_path):
     pages = spark.createDataFrame([(3, "u", "<p>é"), (1, None, "<p>é"), (1, None, "<p>é"), (4, "u", None), (5, "u", "")], "page_id long, url string, html string")
     web_archive.write_archives(pages, str(tmp_path / "out"))

@@ -50,7 +50,7 @@ PATTERNS = {
 }
 _ANY = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without any of these has no entity.
-_HINT = re.compile(r"[@\d]|" + "|".join(t for g in TITLES.values() for t in g))
+_HINT = re.compile(r"[@\d]|AKIA|token = \"|password=|sk[-_]|gh[pous][-_]|" + "|".join(t for g in TITLES.values() for t in g))
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 
 
