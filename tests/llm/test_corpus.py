@@ -152,6 +152,21 @@ def test_secrets_of_letters_alone():
         assert [e.kind for e in private_data.find_entities("it is " + said)] == ["secret"], said
 
 
+def test_names_stay_connected(spark):
+    # Made-up people.
+    said = ("Smith came. Dr Anna Maria Miller met Mr John Smith. Mrs Miller said: John, SMITH! Anna Miller and Herr Prof. Dr. Miller left. "
+            "Anna told Smith's friend, Mr J. O'Neil; Smithson did not.")
+    rows = spark.createDataFrame([(1, said), (2, "Mr Anton Smith, Mr Smith")], "doc_id long, text string")
+    first, second = (r.text for r in private_data.replace_private_data(rows, b"key").orderBy("doc_id").collect())
+    assert not re.search(r"\b(Anna|Maria|Miller|John|Smith|SMITH|O'Neil|Anton)\b", first + second)
+    w = r"([\w-]+)"
+    parts = re.fullmatch(rf"{w} came. Dr {w} {w} {w} met Mr {w} {w}. Mrs {w} said: {w}, {w}! {w} {w} and Herr Prof. Dr. {w} left. "
+                         rf"{w} told {w}'s friend, Mr J. \w'\w+; Smithson did not.", first).groups()
+    smith, anna, _, miller, john = parts[:5]
+    assert parts[5:] == (smith, miller, john, smith.upper(), anna, miller, miller, anna, smith) and smith != miller
+    assert second.endswith("Mr " + smith)
+
+
 def test_archives(spark, tmp_path):
     pages = spark.createDataFrame([(3, "u", "<p>é"), (1, None, "<p>é"), (1, None, "<p>é"), (4, "u", None), (5, "u", "")], "page_id long, url string, html string")
     web_archive.write_archives(pages, str(tmp_path / "out"))

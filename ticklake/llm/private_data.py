@@ -37,7 +37,13 @@ ALPHABETS = {"LATIN": "abcdefghijklmnopqrstuvwxyz", "CYRILLIC": "абвгдеж
 #: Attempts after which a surrogate grows by a letter, so that a free one is always found.
 GROW_AFTER = 4
 
-_NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
+_TITLE = "|".join(t for g in TITLES.values() for t in g)
+#: Marks that stand on or beside letters, and belong to a word.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c)[0] == "M")
+_CAPITAL, _LETTER = r"[^\W\d_a-zа-яα-ω]", rf"(?:[^\W\d_]|[{_MARKS}])"
+#: A word of a name, also O'Neil or Smith-Jones, and an initial, which stays as it is.
+_NAME = rf"{_CAPITAL}(?:{_LETTER}+|(?=['’]{_CAPITAL}))(?:[-'’]{_CAPITAL}{_LETTER}+)*"
+_INITIAL = rf"{_CAPITAL}\. ?"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=token = \")[^\"\s]{8,}|(?<=password=)\S{6,}|\b(?:sk|gh[pous])[-_][0-9A-Za-z]{16,}",
@@ -46,42 +52,103 @@ PATTERNS = {
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])\+\d[\d ().-]{6,16}\d(?!\w)|(?<![\w.-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
-    "name": r"\b(?P<title>" + "|".join(t for g in TITLES.values() for t in g) + rf")\b\.? (?P<name>{_NAME}(?: {_NAME})?)",
+    "name": rf"\b(?P<titles>(?:(?:{_TITLE})\b\.? )+)(?P<name>(?:{_INITIAL})*{_NAME}(?: (?:{_INITIAL})*{_NAME}){{0,3}})",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without any of these has no entity.
-_HINT = re.compile(r"[@\d]|AKIA|token = \"|password=|sk[-_]|gh[pous][-_]|" + "|".join(t for g in TITLES.values() for t in g))
+_HINT = re.compile(r"[@\d]|AKIA|token = \"|password=|sk[-_]|gh[pous][-_]|" + _TITLE)
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 
 
 @dataclass(frozen=True)
 class Entity:
-    """A piece of personal data: where it stands, and what all its spellings share."""
+    """A piece of personal data: where it stands, and what all its spellings share.
+
+    Each word of a name is one: a surname, or a given name within its family.
+    """
 
     kind: str
     start: int
     end: int
     text: str
+    family: str = ""
 
     @property
     def same(self) -> str:
+        if self.kind.startswith("given"):
+            return f"{self.text.lower()} {self.family}"
         if self.kind in ("card", "phone", "ssn", "iban"):
             return "".join(c for c in self.text if c.isalnum())
         return self.text if self.kind == "secret" else self.text.lower()
 
 
+def _again(kind: str, same: str, text: str) -> Entity:
+    """An entity from what its spellings share and one of them."""
+    return Entity(kind, 0, len(text), text, same.rpartition(" ")[2] if kind.startswith("given") else "")
+
+
+def _names(text: str, titled: list[tuple[set[str], list[str]]]) -> list[Entity]:
+    """Every mention, with or without a title, of the people that have one somewhere in the text.
+
+    ``titled`` has the genders that each one's titles tell, and the words of the
+    name. People are linked by surname; one word alone is a surname unless it is
+    only known as a given name.
+    """
+    families = {words[-1].lower(): set() for _, words in titled if len(words) > 1}
+    people: dict[str, dict[str, set[str]]] = {}
+    for genders, words in titled:
+        for word in words[:-1]:
+            people.setdefault(word.lower(), {}).setdefault(words[-1].lower(), set()).update(genders)
+    for genders, words in titled:
+        low = words[-1].lower()
+        if len(words) == 1 and low in people and low not in families:
+            for own in people[low].values():
+                own.update(genders)
+        elif len(words) == 1:
+            families.setdefault(low, set()).update(genders)
+    spelled = {x for _, words in titled for w in words for x in (w, w.upper(), w.capitalize())}
+    spelled = sorted(spelled, key=lambda w: (-len(w), w))
+    cased = "|".join(re.escape(w) for w in spelled if w[0].lower() != w[0].upper())
+    whole = "|".join(re.escape(w) for w in spelled if w[0].lower() == w[0].upper())  # scripts that may write words without spaces
+    pattern = "|".join([rf"(?<![^\W_])(?:{cased})(?![^\W_])"] * bool(cased) + [whole] * bool(whole))
+    found: list[Entity] = []
+    for match in reversed(list(re.finditer(pattern, text))):
+        low, (start, end) = match[0].lower(), match.span()
+        after = found[-1] if found and re.fullmatch(rf" (?:{_INITIAL})*", text[end:found[-1].start][:40]) else None
+        family = after and (after.family or after.text.lower())
+        if low not in people or low in families and family not in people[low]:
+            found.append(Entity("surname", start, end, match[0]))
+            continue
+        family = family if family in people[low] else next(iter(people[low]))
+        told = (people[low][family] - {"x"}) or (families[family] - {"x"})
+        found.append(Entity("given-" + (min(told) if len(told) == 1 else "x"), start, end, match[0], family))
+    return found
+
+
 def find_entities(text: str | None) -> list[Entity]:
     """All entities of a text in order; the earliest, then the first kind listed wins where they overlap."""
-    found = []
+    found, titled = [], []
     for match in _ANY.finditer(text) if text and _HINT.search(text) else ():
-        kind = match.lastgroup[:-1] if match.lastgroup[-1] == "_" else "name"
-        start, end = match.span("name" if kind == "name" else 0)
-        if not _replaceable(text[start:end]):
-            continue
-        if kind == "name":
-            kind = "name-" + _GENDER[match["title"]]
-        found.append(Entity(kind, start, end, text[start:end]))
-    return found
+        if match["name"]:
+            words = re.findall(_NAME, match["name"])
+            genders = {_GENDER[t] for t in re.findall(_TITLE, match["titles"])}
+            words = words[:next((k for k, w in enumerate(words) if w[0].islower()), len(words))]
+            titled += [(genders, words)] * bool(words)
+        elif _replaceable(match[0]):
+            found.append(Entity(match.lastgroup[:-1], *match.span(), match[0]))
+    if not titled:
+        return found
+    apart: list[Entity] = []
+    for entity in sorted(found + _names(text, titled), key=lambda e: (e.start, -e.end)):
+        if not apart or entity.start >= apart[-1].end:
+            apart.append(entity)
+    return apart
+
+
+def count_entities(entities: list[Entity]) -> int:
+    """How many there are, where a given name counts with the name that follows it."""
+    return len(entities) - sum(a.kind.startswith("given") and b.kind.startswith(("given", "surname")) and b.start == a.end + 1
+                               for a, b in zip(entities, entities[1:]))
 
 
 def _stream(key: bytes, *parts: object):
@@ -146,12 +213,14 @@ def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
         return f"{_alike(_grown(local, attempt), stream)}@{_alike(host.split('.')[0], stream)}.example.net"
     if kind == "ip":
         return ".".join(["10", *(str(next(stream)) for _ in range(3))])
-    if kind.startswith("name"):
-        words = entity.text.split(" ")
-        listed = GIVEN.get(_script(words[0][0]).lower())
-        draw = next(stream)
-        given = listed[kind[-1]][draw % len(listed[kind[-1]])] if listed else _alike(words[0], stream)
-        return " ".join([given] * (len(words) > 1) + [_alike(_grown(words[-1], attempt), stream)])
+    if kind == "surname":
+        return _alike(_grown(entity.text, attempt), stream)
+    if kind.startswith("given"):
+        listed = GIVEN.get(_script(entity.text[0]).lower())
+        if not listed:
+            return _alike(_grown(entity.text, attempt), stream)
+        new = "-".join(listed[kind[-1]][next(stream) % len(listed[kind[-1]])] for _ in range(1 + attempt // GROW_AFTER))
+        return new.upper() if entity.text.isupper() else new
     if kind == "secret":
         start = 4 if same.startswith("AKIA") else 0
         rest = same[start:] if start else _grown(same, attempt)
@@ -185,9 +254,9 @@ def _with_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """(kind, same, text, attempt) with what the surrogate's own spellings would share."""
     def run(batches):
         for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("kind", "same", "text", "attempt")))
-            new = [surrogate(Entity(kind, 0, len(text), text), key, attempt) for kind, _, text, attempt in rows]
-            found = [Entity(kind, 0, len(s), s).same for kind, s in zip(batch["kind"].to_pylist(), new)]
+            rows = list(zip(*(batch[c].to_pylist() for c in ("kind", "same", "text", "attempt"))))
+            new = [surrogate(_again(kind, same, text), key, attempt) for kind, same, text, attempt in rows]
+            found = [_again(kind, same, s).same for (kind, same, *_), s in zip(rows, new)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "new"])
 
     return entities.select("kind", "same", "text", "attempt").mapInArrow(
@@ -243,7 +312,7 @@ def replace_private_data(docs: DataFrame, key: bytes | None = None) -> DataFrame
                     parts += [text[last:e.start], surrogate(e, key, attempts.get((e.kind, e.same), 0))]
                     last = e.end
                 texts.append("".join([*parts, text[last:]]) if parts else text)
-                counts.append(len(entities))
+                counts.append(count_entities(entities))
             columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != "moved"]
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())],
