@@ -10,6 +10,7 @@ import zipfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -119,6 +120,16 @@ def test_byte_bpe_is_tiktoken(docs):
     assert Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in apart.collect()) == want
 
 
+def test_wrong_ids_are_an_error(monkeypatch):
+    ranks = token_files.read_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [k] * 300, "text": pa.array(["é one", None, "two"] * 100)}) for k in range(2)]
+    assert sum(map(len, byte_bpe._round_trip_batches(batches, ranks))) == 600
+    encode = byte_bpe.RankEncoder.__call__
+    monkeypatch.setattr(byte_bpe.RankEncoder, "__call__", lambda self, texts: encode(self, [(t or "").upper() for t in texts]))
+    with pytest.raises(ValueError, match="decode"):
+        list(byte_bpe._round_trip_batches(batches, ranks))
+
+
 def test_quality(spark, docs):
     labels = spark.createDataFrame([(10, 1), (30, 1), (6, 0)], "doc_id long, quality int")
     got = {r.doc_id: r.kept for r in quality.judge(docs, quality.train_line_model(docs, labels)).collect()}

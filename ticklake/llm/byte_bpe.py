@@ -174,6 +174,23 @@ def _decode_batches(batches, ranks_text: str):
                 ["doc_id", "ids", "decoded"])
 
 
+def _round_trip_batches(batches, ranks_text: str):
+    """Encoded and decoded batches, each held against the texts it came from."""
+    texts, row = pa.array([], pa.string()), 0
+
+    def read():
+        nonlocal texts, row
+        for batch in batches:
+            texts, row = batch["text"], 0
+            yield batch
+
+    for done in _decode_batches(_encode_batches(read(), ranks_text), ranks_text):
+        if not texts.slice(row, len(done)).fill_null("").cast(pa.binary()).equals(done["decoded"]):
+            raise ValueError(f"ids do not decode to their text, in one of the documents {done['doc_id'].to_pylist()}")
+        row += len(done)
+        yield done
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -200,11 +217,12 @@ def decode(encoded: DataFrame, ranks_text: str) -> DataFrame:
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """(doc_id, ids, decoded) of every row of ``docs``, encoded and decoded by the same worker.
 
+    Ids that do not decode to the UTF-8 bytes of their text are an error.
     ``ranks_path`` is the path of a rank file, byte_bpe_multi_50k.tiktoken in the folder TOKENIZER_DIR unless given.
     """
     ranks = read_file(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return _texts(docs).mapInArrow(
-        lambda batches: _decode_batches(_encode_batches(batches, ranks), ranks), "doc_id long, ids array<int>, decoded binary")
+        lambda batches: _round_trip_batches(batches, ranks), "doc_id long, ids array<int>, decoded binary")
 
 
 def digests(found: DataFrame) -> DataFrame:
