@@ -97,6 +97,20 @@ def test_passages(docs):
     assert found[20] == found[21] == 20 and found[12] == 10 and 30 not in found and 4 not in found
 
 
+def test_common_passages_match_all_windows():
+    draw, length = np.random.default_rng(3), 46
+    passage = np.arange(46)
+    cases = [(np.concatenate([passage, 100 + np.arange(30)]), np.concatenate([passage[10:25], 200 + np.arange(90), passage]))]
+    for values in (3, 30, 60, 400):
+        cases += [(draw.integers(0, values, 70), draw.integers(0, values, 90)) for _ in range(5)]
+    for a, b in cases:
+        sets = [[set(x[k:k + length].tolist()) for k in range(len(x) - length + 1)] for x in (a, b)]
+        want = [k for k, x in enumerate(sets[0]) if any(100 * len(x & y) >= 75 * len(x | y) for y in sets[1])]
+        got = passages.common_passages(a.astype(np.uint64), b.astype(np.uint64), length, 75)[0]
+        assert got == passages._merged(np.array(want, np.int64), length)
+    assert passages.common_passages(*(x.astype(np.uint64) for x in cases[0]), length, 75)[0]
+
+
 def test_token_files(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(docs, str(tmp_path / "out"), token_files.read_file(path))
