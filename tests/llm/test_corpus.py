@@ -97,6 +97,15 @@ def test_passages(docs):
     assert found[20] == found[21] == 20 and found[12] == 10 and 30 not in found and 4 not in found
 
 
+def test_nearly_all_similar_passages_are_found(spark):
+    # 40 of 52 shingles are common to each pair: the least that counts as similar, at the least length.
+    pairs = [text(1000 + k, 50).split(" ") for k in range(300)]
+    rows = [(2 * k, " ".join(w)) for k, w in enumerate(pairs)] + [
+        (2 * k + 1, " ".join([*w[:4], "other", *w[5:49], "end"])) for k, w in enumerate(pairs)]
+    found = {(r.doc_id, r.match_id) for r in passages.near_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= {(k, k // 2 * 2) for k in range(600)} and len(found) >= 0.98 * 600
+
+
 def test_common_passages_match_all_windows():
     draw, length = np.random.default_rng(3), 46
     passage = np.arange(46)
