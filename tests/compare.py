@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["trade_schemas", "trade_messages", "bronze_trades", "silver_trades", "trade_drafts", "events"]
+TABLES = ["trade_schemas", "trade_messages", "bronze_trades", "silver_trades", "trade_drafts", "listed_symbols", "events"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

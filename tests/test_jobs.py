@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import tables
-from ticklake.plans import ingest, producer, refine, stress
+from ticklake.plans import ingest, producer, refine, stress, trading
 from ticklake.streaming import jobs
 
 FLAT = ("trade_id string, trader_id string, symbol string, price double, quantity int, trade_timestamp {ts}, "
@@ -67,6 +67,14 @@ JOBS = [
     (refine.watermark_whatif, "delay_minutes int, late_rows bigint, share double, max_behind_seconds double"),
     (producer.reject_problem_daily, "day date, field string, problem string, drafts bigint"),
     (refine.trader_daily_flow, "day date, trader_id string, trades bigint, bought_quantity bigint, sold_quantity bigint, net_quantity bigint, traded_value double"),
+    (trading.trader_session_activity, "trader_id string, first_trade_at timestamp, last_trade_at timestamp, trade_count bigint, total_quantity bigint, symbols bigint"),
+    (trading.trade_version_history, "trade_id string, version_no int, price double, quantity int, trade_timestamp timestamp, valid_from timestamp, valid_to timestamp, is_current boolean"),
+    (trading.trader_positions, "trader_id string, symbol string, net_quantity bigint, net_cost double, last_price double, profit double"),
+    (trading.quarantine_replay, "topic string, partition int, offset bigint, trade_id string, trade_timestamp string, side string, exchange string, changed_rules string, in_silver boolean"),
+    (trading.gold_restatement, "window struct<start:timestamp,end:timestamp>, trader_id string, before_quantity bigint, after_quantity bigint, before_count bigint, after_count bigint, before_avg_price double, after_avg_price double, before_value double, after_value double"),
+    (trading.symbol_quality, "symbol string, trades bigint, problems string"),
+    (jobs.symbol_price_bars, "window struct<start:timestamp,end:timestamp>, symbol string, open_price double, high_price double, low_price double, close_price double, volume bigint, vwap double"),
+    (ingest.topic_replay_offsets, "topic string, partition int, start_offset bigint, messages bigint"),
     (ingest.schema_rollout_share, "hour timestamp, schema_id int, messages bigint, share double"),
 ]
 

@@ -7,7 +7,7 @@ import random
 
 import pandas as pd
 
-from ticklake.operators.ordering import number_rows, running_max_before
+from ticklake.operators.ordering import number_rows, number_runs, running_max_before
 
 
 def _rows(n, seed=3):
@@ -55,3 +55,22 @@ def test_running_max_with_old_dates(spark):
     found = running_max_before(df, ["id"], "t", name="m", slices=2)
     got = {r.id: r.m for r in found.selectExpr("id", "cast(m as string) AS m").collect()}
     assert got == {1: None, 2: "1600-01-01 00:00:00", 3: "2025-06-02 00:00:00", 4: "2025-06-02 00:00:00", 5: "2025-06-02 00:00:00"}
+
+
+def test_runs_of_a_hot_group_reach_over_slices(spark):
+    import random
+
+    draw = random.Random(5)
+    # One key holds most rows, another is null; times repeat.
+    rows = [(draw.choice(["hot"] * 8 + ["a", None, "b"]), draw.randrange(400), k) for k in range(1500)]
+    df = spark.createDataFrame(rows, "key string, at int, id int")
+    apart = lambda before, now: now["at"] - before["at"] > 2
+    for slices in (1, 7, 40):
+        got = number_runs(df, ["at"], apart, partition_by=["key"], compare=["at"], slices=slices).collect()
+        want, run, last = {}, 0, None
+        for key, at, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
+            run += last is None or last[0] != key or at - last[1] > 2
+            last = key, at
+            want[(key, at)] = run
+        assert len(got) == len(rows) and all(r.run == want[(r.key, r.at)] for r in got)
+    assert number_runs(df.limit(0), ["at"], apart, partition_by=["key"], compare=["at"]).count() == 0

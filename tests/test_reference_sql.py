@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from conftest import tables
-from ticklake.plans import ingest, producer, refine
+from ticklake.plans import ingest, producer, refine, trading
 from ticklake.plans.sql import available, load_sql
 from ticklake.streaming import jobs
 
@@ -36,6 +36,14 @@ QUERIES = {
     "message_keys": producer.message_keys,
     "reject_problem_daily": producer.reject_problem_daily,
     "trader_daily_flow": refine.trader_daily_flow,
+    "trader_session_activity": trading.trader_session_activity,
+    "trade_version_history": trading.trade_version_history,
+    "trader_positions": trading.trader_positions,
+    "quarantine_replay": trading.quarantine_replay,
+    "gold_restatement": trading.gold_restatement,
+    "symbol_quality": trading.symbol_quality,
+    "symbol_price_bars": jobs.symbol_price_bars,
+    "topic_replay_offsets": ingest.topic_replay_offsets,
 }
 
 

@@ -15,11 +15,11 @@ unique, or ties may be numbered either way.
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,3 +146,71 @@ def running_max_before(
     joined = scanned.join(F.broadcast(per_slice), "_slice")
     best = F.greatest("_local_before", "_before")
     return joined.select(*df.columns, F.timestamp_micros(best).alias(name))
+
+
+def _row_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``_before``: the ``_now`` of the row before, across Arrow batches; null for a slice's first row."""
+    last = None
+    for batch in batches:
+        now = batch.column("_now")
+        if len(now):
+            before = pa.concat_arrays([last if last is not None else pa.nulls(1, now.type), now.slice(0, len(now) - 1)])
+            last = now.slice(len(now) - 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, before], [*batch.schema.names, "_before"])
+
+
+def _count_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``_run``: how many rows up to this one start a run, across Arrow batches."""
+    total = 0
+    for batch in batches:
+        runs = total + np.cumsum(batch.column("_starts").to_numpy(zero_copy_only=False), dtype=np.int64)
+        total = int(runs[-1]) if len(runs) else total
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(runs)], [*batch.schema.names, "_run"])
+
+
+def number_runs(
+    df: DataFrame,
+    order: Sequence[str],
+    starts: Callable[[Column, Column], Column],
+    *,
+    partition_by: Sequence[str],
+    compare: Sequence[str],
+    name: str = "run",
+    slices: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the number of the run that a row belongs to; runs follow each other without gaps.
+
+    Rows of a group (``partition_by``) are taken in ``order``. Its first row
+    starts a run, and so does every row for which ``starts(before, now)`` holds,
+    given the ``compare`` columns of the row before and of the row itself as
+    structs. Numbers rise with the groups and, within one, with the order.
+
+    No group has to fit in one task: runs are counted inside each slice of the
+    sorted rows. Whether a slice's first row goes on with a run, and how many runs
+    began before it, comes from a table with one row per slice.
+    """
+    keys = [*partition_by, *order]
+    fields = list(dict.fromkeys([*partition_by, *compare]))
+    sliced = df.repartitionByRange(_slices(df, slices), *keys).sortWithinPartitions(*keys, *compare).withColumn("_now", F.struct(*fields))
+    now = sliced.schema["_now"]
+    paired = sliced.mapInArrow(_row_before, T.StructType([*sliced.schema.fields, T.StructField("_before", now.dataType)]))
+
+    def begins(before: Column, row: Column) -> Column:
+        same = F.lit(True)
+        for column in partition_by:
+            same = same & before[column].eqNullSafe(row[column])
+        return F.coalesce(~same | starts(before, row), F.lit(False))
+
+    inside = F.col("_before").isNotNull() & begins(F.col("_before"), F.col("_now"))
+    flagged = paired.withColumns({"_starts": inside.cast("int"), "_first": F.col("_before").isNull(), "_slice": F.spark_partition_id()}).drop("_before")
+    counted = materialize(
+        flagged.mapInArrow(_count_starts, T.StructType([*flagged.schema.fields, T.StructField("_run", T.LongType())])),
+        run_folder(df.sparkSession, "runs"))
+    # The last row of a slice is one with the greatest keys; compared columns break ties as they did in the sort.
+    last = F.max(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate([*keys, *compare])], F.col("_now").alias("_now")))["_now"]
+    by_slice = Window.orderBy("_slice")
+    borders = counted.groupBy("_slice").agg(F.max("_run").alias("_runs"), F.max(F.when(F.col("_first"), F.col("_now"))).alias("_head"), last.alias("_tail"))
+    borders = borders.withColumn("_left", F.lag("_tail").over(by_slice)).withColumn(
+        "_opens", (F.col("_left").isNull() | begins(F.col("_left"), F.col("_head"))).cast("long"))
+    borders = borders.select("_slice", (F.sum(F.col("_runs") + F.col("_opens")).over(by_slice) - F.col("_runs")).alias("_offset"))
+    return counted.join(F.broadcast(borders), "_slice").select(*df.columns, (F.col("_offset") + F.col("_run")).alias(name))

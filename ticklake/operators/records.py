@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,35 @@ def flatten_bronze(bronze: DataFrame) -> DataFrame:
     return flatten_record(bronze, "data", order=trades.CONTENT_COLUMNS)
 
 
-def rule_failures(event_time: Column) -> list[tuple[str, Column]]:
+@dataclass(frozen=True)
+class RuleSet:
+    """What the ten rules accept; two sets can be held against each other row by row.
+
+    With ``forgiving_text``, side and exchange may differ from the accepted
+    values in the case of A to Z and in spaces around them. A trade may lie up to
+    ``future_seconds`` after its ingestion.
+    """
+
+    sides: tuple[str, ...] = tuple(trades.VALID_SIDES)
+    exchanges: tuple[str, ...] = tuple(trades.VALID_EXCHANGES)
+    forgiving_text: bool = False
+    future_seconds: int = 0
+
+    def accepts(self, column: str, values: Sequence[str]) -> Column:
+        text = F.col(column)
+        if self.forgiving_text:
+            text = F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)
+        return text.isin(list(values))
+
+    def latest(self, ingested: Column) -> Column:
+        return ingested + F.make_interval(secs=F.lit(self.future_seconds)) if self.future_seconds else ingested
+
+
+#: The rules that silver applies.
+SILVER_RULES = RuleSet()
+
+
+def rule_failures(event_time: Column, rules: RuleSet = SILVER_RULES) -> list[tuple[str, Column]]:
     """The ten silver rules as (reason, fails) pairs, in reporting order.
 
     Each ``fails`` column is never NULL, so a row always lands on exactly
@@ -56,7 +86,7 @@ def rule_failures(event_time: Column) -> list[tuple[str, Column]]:
     """
     c = F.col
     price_ok = ~F.isnan(c("price")) & (c("price") < float("inf")) & (c("price") > 0)
-    not_after = F.coalesce(event_time <= c("ingestion_time"), F.lit(False))
+    not_after = F.coalesce(event_time <= rules.latest(c("ingestion_time")), F.lit(False))
     return [
         ("missing_trade_id", c("trade_id").isNull()),
         ("missing_trader_id", c("trader_id").isNull()),
@@ -66,8 +96,8 @@ def rule_failures(event_time: Column) -> list[tuple[str, Column]]:
         ("invalid_quantity_value", c("quantity").isNotNull() & (c("quantity") <= 0)),
         ("invalid_trade_timestamp", event_time.isNull()),
         ("future_trade_timestamp", event_time.isNotNull() & ~not_after),
-        ("invalid_side", ~F.coalesce(c("side").isin(trades.VALID_SIDES), F.lit(False))),
-        ("invalid_exchange", ~F.coalesce(c("exchange").isin(trades.VALID_EXCHANGES), F.lit(False))),
+        ("invalid_side", ~F.coalesce(rules.accepts("side", rules.sides), F.lit(False))),
+        ("invalid_exchange", ~F.coalesce(rules.accepts("exchange", rules.exchanges), F.lit(False))),
     ]
 
 
@@ -78,8 +108,7 @@ def with_rule_verdict(flat: DataFrame) -> DataFrame:
     ', '; it is the empty text for a valid row.
     """
     parsed = flat.withColumn("event_time", parse_event_time(F.col("trade_timestamp")))
-    reasons = [F.when(fails, F.lit(reason)) for reason, fails in rule_failures(F.col("event_time"))]
-    return parsed.withColumn("dlq_reason", F.concat_ws(", ", *reasons))
+    return parsed.withColumn("dlq_reason", failed_reasons(F.col("event_time")))
 
 
 def rule_passes(event_time: Column) -> list[Column]:
@@ -115,6 +144,11 @@ def valid_trades(flat: DataFrame) -> DataFrame:
     return parsed.where(ok).select(*cols)
 
 
+def failed_reasons(event_time: Column, rules: RuleSet = SILVER_RULES) -> Column:
+    """Every failed rule's reason in rule order, joined by ', '; the empty text for a valid row."""
+    return F.concat_ws(", ", *[F.when(fails, F.lit(reason)) for reason, fails in rule_failures(event_time, rules)])
+
+
 def quarantined_trades(flat: DataFrame) -> DataFrame:
     """Rows failing a rule, unchanged (raw trade_timestamp text), plus ``dlq_reason``."""
     judged = with_rule_verdict(flat)

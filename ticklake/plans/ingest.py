@@ -17,6 +17,7 @@ from ticklake.operators.records import flatten_record
 from ticklake.session import pin_utc
 from ticklake.sources.catalogue import SchemaCatalogue
 from ticklake.sources.tables import read_table
+from ticklake.sources.topic import offsets_since
 
 READER_SCHEMA_ID = 1
 
@@ -192,3 +193,12 @@ def schema_rollout_share(spark: SparkSession, tables: str) -> DataFrame:
     return per_schema.select(
         "hour", "schema_id", F.col("messages").cast("long"), (F.col("messages") / hour_total).alias("share")
     )
+
+
+def topic_replay_offsets(spark: SparkSession, tables: str, *, since: str = "2025-06-05 00:00:00") -> DataFrame:
+    """From which offset each partition must be read again to replay everything since a time (UTC).
+
+    ``sources.topic.replay_options`` turns the result into the options of a live source.
+    """
+    pin_utc(spark)
+    return offsets_since(read_table(spark, tables, "trade_messages"), since)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import trades
+from ticklake.operators.metrics import price_bars
 from ticklake.operators.records import flatten_record, missing_trader
 from ticklake.session import pin_utc, run_folder, small_batch_job
 from ticklake.sources.catalogue import SchemaCatalogue
@@ -100,6 +101,15 @@ def gold_trader_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(paths.table("gold"))
 
 
+def symbol_price_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver streamed into 15-minute price bars per symbol, each appended once when its window closes."""
+    paths = _setup(spark, "price-bars")
+    silver = stream_path(spark, table_path(tables, "silver_trades"))
+    bars = price_bars(silver.withWatermark("trade_timestamp", trades.WATERMARK_DELAY))
+    await_all([append_to_table(bars, paths.table("bars"), paths.checkpoint("bars"), name="symbol_price_bars")])
+    return spark.read.parquet(paths.table("bars"))
+
+
 def gold_metrics_running(spark: SparkSession, tables: str) -> DataFrame:
     """Running trader window metrics (update mode); the last emitted row of each group."""
     paths = _setup(spark, "gold-running")
