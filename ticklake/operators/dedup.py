@@ -22,6 +22,12 @@ from pyspark.sql import functions as F
 from ticklake import trades
 
 
+#: Rows that a dedup task takes in before it first drops copies.
+HELD_ROWS = 200_000
+#: Stored bytes of a micro-batch for each dedup task, so that its keys fit the memory of a Python worker.
+BATCH_BYTES = 64 << 20
+
+
 def drop_repeated_landings(df: DataFrame, key: Sequence[str] = trades.MESSAGE_KEY) -> DataFrame:
     """One row per landed message: rows equal on the message key are the same message."""
     return df.dropDuplicates(list(key))
@@ -64,10 +70,19 @@ def _combine(key: str, order: list[str]):
 
 
 def _select(key: str, order: list[str]):
-    """After the shuffle: the earliest row of each key of the partition, by one sort at its end."""
+    """After the shuffle: the earliest row of each key of the partition.
+
+    Copies are dropped whenever the rows held have doubled, so a task holds about one row for each of its keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
+        held, rows, limit = [], 0, HELD_ROWS
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows > limit:
+                kept = _earliest(pa.Table.from_batches(held), key, order)
+                held, rows, limit = kept.to_batches(), len(kept), max(HELD_ROWS, 2 * len(kept))
         if held:
             yield from _earliest(pa.Table.from_batches(held), key, order).to_batches(max_chunksize=10_000)
 
@@ -82,6 +97,7 @@ def first_arrival_stream(
     event_time: str = "trade_timestamp",
     delay: str = trades.WATERMARK_DELAY,
     bounded: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Streaming: keep the first arrival of each ``key``; later copies are dropped.
 
@@ -99,8 +115,13 @@ def first_arrival_stream(
     never emitted twice); with ``bounded=True`` a key is forgotten once the
     watermark passes its event time (``dropDuplicatesWithinWatermark``),
     which bounds state but lets a much later copy through again.
+
+    ``partitions`` deals the per-batch step over so many tasks, the session's
+    shuffle partitions unless given. A backfill reads a whole table as one
+    batch and needs them in proportion to its size (one for each BATCH_BYTES);
+    the state keeps its own number.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     watermarked = df.withWatermark(event_time, delay)
     # The output schema carries the watermark marker of the event-time column,
     # so the stateful dedup below still sees it after the Arrow steps. The

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import time
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 # Run until the data present at start is processed, then stop; backfills and tests.
 AVAILABLE_NOW = {"availableNow": True}
@@ -73,6 +72,18 @@ def changelog(
     return _with_trigger(writer, trigger).start()
 
 
+def show_stream(df: DataFrame, name: str, *, output_mode: str = "append", trigger: dict[str, Any] | None = None, fmt: str = "console",
+                rows: int = 1000) -> StreamingQuery:
+    """Print each micro-batch of a stream in full width, up to ``rows`` of them; for looking at, not for keeping.
+
+    ``fmt="memory"`` keeps the rows in a temporary view called ``name`` instead.
+    """
+    writer = df.writeStream.format(fmt).queryName(name).outputMode(output_mode)
+    if fmt == "console":
+        writer = writer.option("truncate", "false").option("numRows", rows)
+    return _with_trigger(writer, trigger).start()
+
+
 def latest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
     """The last emitted row of each key from a change log (highest batch id)."""
     cols = [c for c in changes.columns if c != "batch_id"]
@@ -89,40 +100,3 @@ def await_all(queries: list[StreamingQuery]) -> None:
         for q in queries:
             q.stop()
         raise
-
-
-class LateRowCounter(StreamingQueryListener):
-    """Adds up, per query id, the rows stateful operators dropped behind the watermark.
-
-    A query keeps only its latest progress reports, so long replays are
-    counted as they go instead of from ``recentProgress``.
-    """
-
-    def __init__(self) -> None:
-        self.dropped: dict[str, int] = {}
-        self.terminated: set[str] = set()
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        late = sum(int(op.numRowsDroppedByWatermark) for op in p.stateOperators)
-        self.dropped[str(p.id)] = self.dropped.get(str(p.id), 0) + late
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        self.terminated.add(str(event.id))
-
-    def wait_for(self, queries: list[StreamingQuery], grace_s: float = 300.0) -> None:
-        """Block until the termination of each ended query has been delivered; raise if it does not arrive.
-
-        Events arrive in order, so by then all of a query's progress is counted.
-        """
-        deadline = time.monotonic() + grace_s
-        while missing := {str(q.id) for q in queries} - self.terminated:
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"no termination event of {sorted(missing)}: late rows would be miscounted")
-            time.sleep(0.05)

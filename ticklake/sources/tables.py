@@ -1,4 +1,4 @@
-"""Named Parquet tables in a folder, read as batch or as a stream."""
+"""Named tables in a folder, read as batch or as a stream."""
 
 from __future__ import annotations
 
@@ -22,21 +22,33 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isFile()
 
 
-def stream_path(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a Parquet table: its existing files first, then every file added later.
+#: Formats whose tables are plain files; any other one (such as delta) keeps its own schema and versions.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files of a table."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def stream_path(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stream a table: its existing rows first, then all that are added later.
 
     The schema is taken from the table as it is now. A table stored as one
     file is streamed from its folder with a file-name filter, since a
     stream source must watch a folder.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.format(fmt)
+    if fmt in FILE_FORMATS:
+        reader = reader.schema(spark.read.format(fmt).load(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
+    if fmt in FILE_FORMATS and _is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(path)
 
 
 def stream_table(

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import trades
+from ticklake.operators.dedup import BATCH_BYTES
 from ticklake.operators.metrics import price_bars
 from ticklake.operators.records import flatten_record, missing_trader
 from ticklake.session import pin_utc, run_folder, small_batch_job
 from ticklake.sources.catalogue import SchemaCatalogue
 from ticklake.sources.replay import land_in_order
-from ticklake.sources.sinks import LateRowCounter, append_to_table, await_all, latest_per_key
-from ticklake.sources.tables import read_table, stream_path, table_path
+from ticklake.sources.sinks import append_to_table, await_all, latest_per_key
+from ticklake.sources.tables import read_table, stored_bytes, stream_path, table_path
 from ticklake.sources.topic import land_messages, read_topic_stream
 from ticklake.streaming.layers import (
     LayerPaths,
@@ -33,8 +34,10 @@ from ticklake.streaming.layers import (
     start_bronze,
     start_gold,
     start_gold_preview,
+    start_missing_trader_preview,
     start_silver,
 )
+from ticklake.streaming.progress import ROWS_READ, LateRowCounter, ProgressTable, counted, rows_by_query
 
 
 def _setup(spark: SparkSession, label: str) -> LayerPaths:
@@ -72,11 +75,16 @@ def bronze_frame_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(paths.table("frame_quarantine"))
 
 
+def dedup_partitions(spark: SparkSession, path: str) -> int:
+    """Tasks for deduplicating a whole stored table in one micro-batch."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored_bytes(spark, path) // BATCH_BYTES + 1)
+
+
 def run_silver(spark: SparkSession, bronze_path: str, paths: LayerPaths, *, dedup: str = "exact",
                max_files_per_trigger: int | None = None) -> None:
     """Stream a bronze table into silver and quarantine."""
     bronze = stream_path(spark, bronze_path, max_files_per_trigger=max_files_per_trigger)
-    await_all(start_silver(bronze, paths, dedup=dedup))
+    await_all(start_silver(bronze, paths, dedup=dedup, partitions=dedup_partitions(spark, bronze_path)))
 
 
 def silver_clean_trades(spark: SparkSession, tables: str) -> DataFrame:
@@ -145,12 +153,38 @@ def medallion_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
 def bronze_to_gold_stream(spark: SparkSession, tables: str) -> DataFrame:
     """One streaming query from the bronze table to closed trader windows."""
     paths = _setup(spark, "bronze-to-gold")
-    bronze = stream_path(spark, table_path(tables, "bronze_trades"))
-    q = append_to_table(bronze_to_gold_rows(bronze), paths.table("gold"), paths.checkpoint("gold"))
+    path = table_path(tables, "bronze_trades")
+    rows = bronze_to_gold_rows(stream_path(spark, path), partitions=dedup_partitions(spark, path))
+    q = append_to_table(rows, paths.table("gold"), paths.checkpoint("gold"))
     await_all([q])
     return spark.read.parquet(paths.table("gold"))
 
 
+def stream_progress_report(spark: SparkSession, tables: str, *, fmt: str = "parquet") -> DataFrame:
+    """Rows that silver, its quarantine and gold read and wrote, from their stored progress records.
+
+    All tables are kept in format ``fmt``. Two more queries let the run be followed by eye:
+    the trader metrics as they change, and silver rows without a trader.
+    """
+    pin_utc(spark)
+    paths = LayerPaths(run_folder(spark, "progress"), fmt=fmt)
+    progress = ProgressTable(spark, paths.table("progress"), fmt=fmt)
+    spark.streams.addListener(progress)
+    try:
+        path = table_path(tables, "bronze_trades")
+        upstream = start_silver(counted(stream_path(spark, path), ROWS_READ), paths, partitions=dedup_partitions(spark, path))
+        await_all(upstream)
+        silver = paths.stream(spark, "silver")
+        gold = start_gold(counted(silver, ROWS_READ), paths)
+        await_all([gold, start_gold_preview(silver, paths), start_missing_trader_preview(silver, paths)])
+        progress.wait_for([*upstream, gold])
+    finally:
+        spark.streams.removeListener(progress)
+    names = spark.createDataFrame([(q.name,) for q in [*upstream, gold]], "query_name string")
+    found = names.join(rows_by_query(paths.read(spark, "progress")), "query_name", "left")
+    return found.select("query_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("input_rows", "written_rows")))
+
+
 # ---------------------------------------------------------------- restarts and replays
 
 

@@ -13,9 +13,9 @@ dedup, so an invalid row can neither advance the watermark nor claim an id.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,16 +24,23 @@ from ticklake.functions.frames import header_schema_id
 from ticklake.operators.dedup import drop_repeated_landings, first_arrival_stream
 from ticklake.operators.frames import decode_frames
 from ticklake.operators.metrics import trader_window_metrics
-from ticklake.operators.records import flatten_bronze, quarantined_trades, valid_trades
+from ticklake.operators.records import flatten_bronze, missing_trader, quarantined_trades, valid_trades
 from ticklake.sources.catalogue import SchemaCatalogue
 from ticklake.sources.sinks import append_to_table, changelog
+from ticklake.sources.tables import stream_path
+from ticklake.streaming.progress import ROWS_WRITTEN, counted
 
 
 @dataclass(frozen=True)
 class LayerPaths:
-    """Where a pipeline keeps its tables and checkpoints (one folder per query)."""
+    """Where a pipeline keeps its tables and checkpoints (one folder per query), and in which format.
+
+    Queries run under fixed names after ``prefix``; give each of several pipelines in one session its own.
+    """
 
     root: str
+    fmt: str = "parquet"
+    prefix: str = ""
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -41,6 +48,16 @@ class LayerPaths:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.format(self.fmt).load(self.table(name))
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        return stream_path(spark, self.table(name), fmt=self.fmt)
+
+    def append(self, df: DataFrame, name: str, query: str, trigger: dict[str, Any] | None) -> StreamingQuery:
+        """Append a stream to table ``name`` in a query called ``query``, with the rows it writes counted in its progress."""
+        return append_to_table(counted(df, ROWS_WRITTEN), self.table(name), self.checkpoint(name), name=self.prefix + query, trigger=trigger, fmt=self.fmt)
+
 
 def bronze_records(messages: DataFrame, catalogue: SchemaCatalogue, *, reader_schema_id: int = 1,
                    landing_dedup: str = "global", landing_delay: str = "1 hour") -> DataFrame:
@@ -108,12 +125,12 @@ def start_bronze(messages: DataFrame, catalogue: SchemaCatalogue, paths: LayerPa
     bad = frame_quarantine_rows(bronze_records(messages, catalogue, landing_dedup="off"))
     bad = drop_landings(bad, landing_dedup, time_col="kafka_timestamp")
     return [
-        append_to_table(good, paths.table("bronze"), paths.checkpoint("bronze"), trigger=trigger),
-        append_to_table(bad, paths.table("frame_quarantine"), paths.checkpoint("frame_quarantine"), trigger=trigger),
+        paths.append(good, "bronze", "bronze_trades", trigger),
+        paths.append(bad, "frame_quarantine", "bad_frames", trigger),
     ]
 
 
-def silver_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELAY, dedup: str = "exact") -> DataFrame:
+def silver_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELAY, dedup: str = "exact", partitions: int | None = None) -> DataFrame:
     """Bronze stream -> valid first arrivals, event time parsed, under one watermark.
 
     The earliest arrival inside a micro-batch wins. ``dedup="exact"``
@@ -124,25 +141,26 @@ def silver_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELAY, dedup
         raise ValueError(f"dedup must be 'exact' or 'bounded', not {dedup!r}")
     valid = valid_trades(flatten_bronze(bronze))
     return first_arrival_stream(
-        valid, "trade_id", trades.ARRIVAL_ORDER, event_time="trade_timestamp", delay=delay, bounded=dedup == "bounded"
+        valid, "trade_id", trades.ARRIVAL_ORDER, event_time="trade_timestamp", delay=delay, bounded=dedup == "bounded",
+        partitions=partitions
     )
 
 
 def start_silver(bronze: DataFrame, paths: LayerPaths, *, trigger: dict[str, Any] | None = None,
                  delay: str = trades.WATERMARK_DELAY, dedup: str = "exact",
-                 with_quarantine: bool = True) -> list[StreamingQuery]:
+                 with_quarantine: bool = True, partitions: int | None = None) -> list[StreamingQuery]:
     """Silver and quarantine queries over one bronze stream (one source, two sinks).
 
+    ``partitions`` deals each micro-batch's dedup over so many tasks; size it for the largest batch.
+
     ``with_quarantine=False`` starts the silver query alone, for replays that
     only study dedup and lateness.
     """
-    clean = silver_rows(bronze, delay=delay, dedup=dedup)
-    queries = [append_to_table(clean, paths.table("silver"), paths.checkpoint("silver"), trigger=trigger)]
+    clean = silver_rows(bronze, delay=delay, dedup=dedup, partitions=partitions)
+    queries = [paths.append(clean, "silver", "silver_trades", trigger)]
     if with_quarantine:
         rejected = quarantined_trades(flatten_bronze(bronze))
-        queries.append(
-            append_to_table(rejected, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger=trigger)
-        )
+        queries.append(paths.append(rejected, "quarantine", "dlq_trades", trigger))
     return queries
 
 
@@ -154,17 +172,24 @@ def gold_rows(silver: DataFrame, *, delay: str = trades.WATERMARK_DELAY) -> Data
 def start_gold(silver: DataFrame, paths: LayerPaths, *, trigger: dict[str, Any] | None = None,
                delay: str = trades.WATERMARK_DELAY) -> StreamingQuery:
     """Gold query: each window appended once, when the watermark closes it."""
-    return append_to_table(gold_rows(silver, delay=delay), paths.table("gold"), paths.checkpoint("gold"), trigger=trigger)
+    return paths.append(gold_rows(silver, delay=delay), "gold", "gold_trader_metrics", trigger)
 
 
 def start_gold_preview(silver: DataFrame, paths: LayerPaths, *, trigger: dict[str, Any] | None = None,
                        delay: str = trades.WATERMARK_DELAY) -> StreamingQuery:
     """Running gold: every changed group re-emitted each micro-batch (update mode) to a change log and a readable preview."""
     return changelog(gold_rows(silver, delay=delay), paths.table("gold_changes"), paths.checkpoint("gold_changes"),
-                     output_mode="update", preview=paths.table("gold_preview"), trigger=trigger)
+                     output_mode="update", preview=paths.table("gold_preview"), name=paths.prefix + "gold_preview", trigger=trigger)
+
+
+def start_missing_trader_preview(silver: DataFrame, paths: LayerPaths, *, trigger: dict[str, Any] | None = None,
+                                 sentinels: Sequence[str] = ()) -> StreamingQuery:
+    """Silver rows whose trader is NULL (or one of ``sentinels``), as JSON lines to be followed by eye."""
+    return append_to_table(missing_trader(silver, sentinels), paths.table("missing_trader_preview"), paths.checkpoint("missing_trader_preview"),
+                           name=paths.prefix + "missing_trader_preview", trigger=trigger, fmt="json")
 
 
-def bronze_to_gold_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELAY) -> DataFrame:
+def bronze_to_gold_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELAY, partitions: int | None = None) -> DataFrame:
     """One query from bronze to gold: validate, one watermark, first arrivals, window metrics.
 
     Only the columns the metrics and the first-arrival choice need travel
@@ -172,5 +197,5 @@ def bronze_to_gold_rows(bronze: DataFrame, *, delay: str = trades.WATERMARK_DELA
     """
     needed = ["trade_id", "trader_id", "price", "quantity", "trade_timestamp", *trades.ARRIVAL_ORDER]
     valid = valid_trades(flatten_bronze(bronze)).select(*needed)
-    kept = first_arrival_stream(valid, "trade_id", trades.ARRIVAL_ORDER, event_time="trade_timestamp", delay=delay)
+    kept = first_arrival_stream(valid, "trade_id", trades.ARRIVAL_ORDER, event_time="trade_timestamp", delay=delay, partitions=partitions)
     return trader_window_metrics(kept)

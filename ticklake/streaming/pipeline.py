@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ticklake import trades
 from ticklake.session import pin_utc
 from ticklake.sources.catalogue import SchemaCatalogue
+from ticklake.sources.tables import FILE_FORMATS
 from ticklake.sources.topic import topic_source
 from ticklake.streaming.layers import LayerPaths, start_bronze, start_gold, start_silver
 
@@ -37,6 +38,15 @@ SILVER_SCHEMA = (
 )
 
 
+def _declared(spark: SparkSession, paths: LayerPaths, name: str, layout: str) -> DataFrame:
+    """Stream a table that may not have any rows yet."""
+    schema = StructType.fromDDL(layout)
+    if paths.fmt in FILE_FORMATS:
+        return spark.readStream.format(paths.fmt).schema(schema).load(paths.table(name))
+    spark.createDataFrame([], schema).write.format(paths.fmt).mode("append").save(paths.table(name))
+    return paths.stream(spark, name)
+
+
 def start_pipeline(
     spark: SparkSession,
     catalogue: SchemaCatalogue,
@@ -51,6 +61,7 @@ def start_pipeline(
     dedup: str = "exact",
     landing_dedup: str | None = None,
     rocksdb_state: bool = True,
+    table_format: str = "parquet",
 ) -> list[StreamingQuery]:
     """Start every layer query; returns the handles (bronze, frames, silver, quarantine, gold).
 
@@ -60,20 +71,20 @@ def start_pipeline(
     unless ``landing_dedup`` says otherwise. With ``rocksdb_state`` new
     queries keep their state in RocksDB (on local disk, checkpointed to the
     shared folder) instead of the executor heap, which dedup state over a
-    long-running topic needs.
+    long-running topic needs. All tables are kept in ``table_format``.
     """
     pin_utc(spark)
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     trigger = trigger or {"processingTime": "10 seconds"}
-    paths = LayerPaths(root)
+    paths = LayerPaths(root, fmt=table_format)
     src = topic_source(spark, path=topic_path, bootstrap=bootstrap, topic=topic, max_per_trigger=max_per_trigger)
     landing = landing_dedup or ("off" if bootstrap else "global")
     queries = start_bronze(src, catalogue, paths, trigger=trigger, landing_dedup=landing)
-    bronze = spark.readStream.schema(StructType.fromDDL(BRONZE_SCHEMA)).parquet(paths.table("bronze"))
+    bronze = _declared(spark, paths, "bronze", BRONZE_SCHEMA)
     queries += start_silver(bronze, paths, trigger=trigger, delay=delay, dedup=dedup)
-    silver = spark.readStream.schema(StructType.fromDDL(SILVER_SCHEMA)).parquet(paths.table("silver"))
+    silver = _declared(spark, paths, "silver", SILVER_SCHEMA)
     queries.append(start_gold(silver, paths, trigger=trigger, delay=delay))
     return queries
 
