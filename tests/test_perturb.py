@@ -94,3 +94,9 @@ def test_corrupt_fields_records(silver):
         elif r.fault == "bad:trade_timestamp":
             assert rec["trade_timestamp"] == "INVALID_TIMESTAMP"
         assert set(rec["metadata"]) == {"source", "version"}
+
+
+def test_copies_in_the_chain_differ_in_their_faults(silver):
+    faults = perturb.fault_chain(silver, 7).groupBy("trade_id").agg(F.collect_set("fault").alias("faults"))
+    mixed = faults.where((F.size("faults") > 1) & F.array_contains("faults", "none")).count()
+    assert mixed > 0

@@ -164,3 +164,43 @@ def test_late_drops_match_a_replay_count(spark):
             late += sum(1 for t in by_batch[b] if t <= cut)
     assert report["silver"].dropped_late == late
     assert report["silver"].input_rows == bronze.count()
+
+
+def _rows(df):
+    from collections import Counter
+
+    return Counter(map(tuple, df.collect()))
+
+
+def test_restarted_layers_end_like_running_ones(spark):
+    from conftest import tables
+    from ticklake.streaming import jobs
+
+    restarted, running = (_rows(jobs.layered_restart(spark, tables("sf0.01"), restart=r)) for r in (True, False))
+    assert restarted == running and restarted
+    one_pass = _rows(jobs.medallion_end_to_end(spark, tables("sf0.01")))
+    assert (restarted & one_pass).total() > 0.9 * one_pass.total()  # trades late at a part's end are missing
+
+
+def test_silver_restart_ends_like_one_run(spark):
+    from conftest import tables
+    from ticklake.plans import refine
+    from ticklake.streaming import jobs
+
+    path = tables("sf0.01")
+    got = [r.trade_id for r in jobs.silver_restart_exactly_once(spark, path).select("trade_id").collect()]
+    want = {r.trade_id for r in refine.silver_batch(refine.bronze_flatten(spark, path)).select("trade_id").collect()}
+    assert len(got) == len(set(got)) and set(got) <= want and len(got) > 0.95 * len(want)
+
+
+def test_replays_read_chunks_in_order(spark):
+    from ticklake.sources.replay import land_in_order
+    from ticklake.sources.tables import stream_path
+
+    root = run_folder(spark, "test-replay")
+    landed = land_in_order(spark.range(230).selectExpr("id * 7919 % 230 as id"), root, ["id"], rows_per_chunk=10)
+    seen = []
+    query = stream_path(spark, landed, max_files_per_trigger=1).writeStream.option("checkpointLocation", f"{root}/ck").trigger(
+        availableNow=True).foreachBatch(lambda batch, n: seen.append(sorted(r.id for r in batch.collect()))).start()
+    query.awaitTermination()
+    assert seen == [list(range(k, k + 10)) for k in range(0, 230, 10)]

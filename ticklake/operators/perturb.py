@@ -79,18 +79,20 @@ def _copy_slots(
     Returns (kept slots, replaced slots joined to their source's content as
     ``src_<column>``). Position 1 is always kept. A replaced slot copies one
     of the ``window`` nearest earlier kept slots, equally likely.
+
+    Whether a slot is replaced follows from its position alone, so a replaced
+    one finds the kept ones before it without another look at the table.
     """
+    replaced = lambda position: (uniform(seed, salt, position) < share) & (position > 1)
     positioned = number_rows(df, list(order), name="position")
-    replaced_flag = (uniform(seed, salt, F.col("position")) < share) & (F.col("position") > 1)
-    flagged = positioned.withColumn("_replaced", replaced_flag)
-    kept = number_rows(flagged.where(~F.col("_replaced")).drop("_replaced"), ["position"], name="kept_rank")
-    replaced = number_rows(flagged.where(F.col("_replaced")).drop("_replaced"), ["position"], name="_r_rank")
-    kept_before = F.col("position") - F.col("_r_rank")
-    span = F.least(F.lit(window), kept_before)
-    back = 1 + pick(seed, salt + "-source", span, F.col("position"))
-    targets = replaced.withColumn("_source_rank", kept_before - back + 1)
-    sources = kept.select(F.col("kept_rank").alias("_source_rank"), *[F.col(c).alias(f"src_{c}") for c in content])
-    return kept, targets.join(sources, "_source_rank")
+    at, reach = F.col("position"), int(2 * window / (1 - share)) + 64  # far more than hold ``window`` kept slots
+    earlier = F.filter(F.sequence(F.greatest(at - reach, F.lit(1)), at - 1), lambda position: ~replaced(position))
+    targets = positioned.where(replaced(at)).withColumn("_earlier", earlier)
+    back = 1 + pick(seed, salt + "-source", F.least(F.lit(window), F.size("_earlier")), at)
+    targets = targets.withColumn("_source", F.element_at("_earlier", -back)).drop("_earlier")
+    kept = positioned.where(~replaced(at))
+    sources = kept.select(at.alias("_source"), *[F.col(c).alias(f"src_{c}") for c in content])
+    return kept, targets.join(sources, "_source")
 
 
 def _slot_columns(df: DataFrame) -> list[str]:
@@ -106,7 +108,7 @@ def exact_duplicates(df: DataFrame, seed: int, *, share: float = 0.05, window: i
     the slot's own.
     """
     kept, replaced = _copy_slots(df, seed, "exact-copy", share=share, window=window, order=order, content=content)
-    cols = _slot_columns(kept.drop("kept_rank"))
+    cols = _slot_columns(kept)
     copied = replaced.select(*[F.col(f"src_{c}").alias(c) if c in content else F.col(c) for c in cols])
     return kept.select(*cols).unionByName(copied)
 
@@ -121,7 +123,7 @@ def amended_duplicates(df: DataFrame, seed: int, *, share: float = 0.05, window:
     to the slot's own arrival time.
     """
     kept, replaced = _copy_slots(df, seed, "amended-copy", share=share, window=window, order=order, content=content)
-    cols = _slot_columns(kept.drop("kept_rank"))
+    cols = _slot_columns(kept)
     p = F.col("position")
     new_values = {
         "price": ((10_000 + pick(seed, "amended-price", 90_001, p)) / 100).cast("double"),
@@ -157,16 +159,16 @@ def _member(name: str, value: Column) -> Column:
     return F.concat(F.lit(f'"{name}":'), value)
 
 
-def corrupt_fields(df: DataFrame, seed: int, *, key: str = "trade_id", keep: Sequence[str] = ()) -> DataFrame:
+def corrupt_fields(df: DataFrame, seed: int, *, key: str = "trade_id", draw_by: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Turn trade rows into JSON records with at most one producer field fault each.
 
     Returns (``keep`` columns, trade_id, fault, record). ``fault`` is 'none' for about 90% of
     rows; otherwise one of the faults in ``FAULT_GROUPS`` (absent field,
     number as text, bad timestamp, JSON null, unknown symbol), chosen from
-    the seed and the row key. Apart from its fault, a record equals the row;
+    the seed and the column ``draw_by`` (the row key unless given). Apart from its fault, a record equals the row;
     trade_timestamp is written as UTC 'YYYY-MM-DDTHH:MM:SS.ffffff'.
     """
-    k = F.col(key)
+    k = F.col(draw_by or key)
     u = uniform(seed, "fault", k)
     fault = F.when(u < 1 - sum(g for g, _ in FAULT_GROUPS), F.lit("none"))
     edge = 1 - sum(g for g, _ in FAULT_GROUPS)
@@ -197,7 +199,7 @@ def corrupt_fields(df: DataFrame, seed: int, *, key: str = "trade_id", keep: Seq
     )
     members.append(_member("metadata", meta))
     record = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    return with_fault.select(*keep, k.alias(key), "fault", record.alias("record"))
+    return with_fault.select(*keep, key, "fault", record.alias("record"))
 
 
 def fault_chain(df: DataFrame, seed: int) -> DataFrame:
@@ -205,10 +207,10 @@ def fault_chain(df: DataFrame, seed: int) -> DataFrame:
 
     Returns (position, kafka_timestamp, trade_id, fault, record): the dirty
     feed a producer would emit, one JSON record per arrival slot. Field
-    faults are drawn per trade id, so the copies of a trade share one fault.
+    faults are drawn per slot, so a clean copy of a trade can follow a corrupt one.
     """
     skewed = skew_keys(df, seed)
     late = backdate(skewed, seed)
     copied = exact_duplicates(late, seed)
     amended = amended_duplicates(copied.drop("position"), seed)
-    return corrupt_fields(amended, seed, keep=("position", "kafka_timestamp"))
+    return corrupt_fields(amended, seed, draw_by="position", keep=("position", "kafka_timestamp"))

@@ -208,10 +208,8 @@ def bronze_restart_exactly_once(spark: SparkSession, tables: str, *, files: int
     """
     paths = _setup(spark, "bronze-restart")
     cat = _catalogue(spark, tables)
-    msgs = read_table(spark, tables, "trade_messages")
     topic = paths.table("topic")
-    per_file = max(1, -(-msgs.count() // files))
-    land_messages(msgs.repartition(1), topic, records_per_file=per_file)
+    land_messages(read_table(spark, tables, "trade_messages").repartition(files), topic)
     for n in stop_after:
         src = read_topic_stream(spark, topic, max_files_per_trigger=1)
         queries = start_bronze(src, cat, paths)
@@ -239,29 +237,45 @@ def silver_restart_exactly_once(spark: SparkSession, tables: str, *, chunks: int
     return spark.read.parquet(paths.table("silver"))
 
 
+def _topic_parts(messages: DataFrame, parts: int) -> list[DataFrame]:
+    """The messages in ``parts`` stretches of about equal size, by broker time."""
+    at = F.unix_micros("timestamp")
+    cuts = messages.select(at.alias("at")).approxQuantile("at", [k / parts for k in range(1, parts)], 0.01)
+    bounds = [None, *sorted(set(cuts)), None]
+    return [messages.where((at > low if low is not None else F.lit(True)) & (at <= high if high is not None else F.lit(True)))
+            for low, high in zip(bounds, bounds[1:])]
+
+
 @small_batch_job
-def layered_restart(spark: SparkSession, tables: str, *, files: int = 6) -> DataFrame:
-    """Bronze, silver and gold stopped part-way and resumed from their checkpoints.
+def layered_restart(spark: SparkSession, tables: str, *, parts: int = 3, restart: bool = True) -> DataFrame:
+    """Bronze, silver and gold stopped and resumed from their checkpoints each time a part of the topic has arrived.
 
-    First pass: bronze takes two topic files, then silver and gold catch up
-    on what bronze wrote. Second pass: every layer resumes from its
-    checkpoint and runs to the end. Returns the gold table.
+    With ``restart=False`` all queries stay up instead. Both ways every layer
+    sees the same batches, so their tables end alike: nothing is lost or repeated,
+    and the same trades are late. Returns the gold table.
     """
     paths = _setup(spark, "layered-restart")
-    cat = _catalogue(spark, tables)
-    msgs = read_table(spark, tables, "trade_messages")
-    topic = paths.table("topic")
-    land_messages(msgs.repartition(1), topic, records_per_file=max(1, -(-msgs.count() // files)))
-    # First pass: bronze stops after two micro-batches; silver and gold catch up on it.
-    for q in start_bronze(read_topic_stream(spark, topic, max_files_per_trigger=1), cat, paths):
-        _stop_after(q, 2)
-    run_silver(spark, paths.table("bronze"), paths)
-    await_all([start_gold(stream_path(spark, paths.table("silver")), paths)])
-    # Second pass: every layer resumes from its checkpoint and runs to the end.
-    await_all(start_bronze(read_topic_stream(spark, topic, max_files_per_trigger=1), cat, paths))
-    run_silver(spark, paths.table("bronze"), paths)
-    await_all([start_gold(stream_path(spark, paths.table("silver")), paths)])
-    return spark.read.parquet(paths.table("gold"))
+    cat, topic = _catalogue(spark, tables), paths.table("topic")
+    trigger = None if restart else {"processingTime": "0 seconds"}
+    layers = [lambda: start_bronze(read_topic_stream(spark, topic), cat, paths, trigger=trigger),
+              lambda: start_silver(paths.stream(spark, "bronze"), paths, trigger=trigger),
+              lambda: [start_gold(paths.stream(spark, "silver"), paths, trigger=trigger)]]
+    running: list[list[StreamingQuery]] = []
+    try:
+        for part in _topic_parts(read_table(spark, tables, "trade_messages"), parts):
+            land_messages(part, topic)
+            for k, start in enumerate(layers):
+                if restart:
+                    await_all(start())
+                    continue
+                if len(running) <= k:
+                    running.append(start())
+                for query in running[k]:
+                    query.processAllAvailable()
+    finally:
+        for query in sum(running, []):
+            query.stop()
+    return paths.read(spark, "gold")
 
 
 # Messages per micro-batch when a table is replayed as a stream: the bounded
