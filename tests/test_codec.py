@@ -1,12 +1,15 @@
-"""The per-record Avro codec and the topic partitioner, without Spark."""
+"""The Avro codec and the topic partitioner, without Spark."""
 
 from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ticklake.functions import avro
 from ticklake.functions.frames import frame_header
@@ -46,21 +49,22 @@ GOLDEN_BODY = bytes.fromhex(
 )
 
 
-@pytest.fixture(scope="module")
-def reader():
-    return avro.compile_reader(TRADE_SCHEMA)
+def decode(bodies, exact=True):
+    """Records as dicts, None where the bytes are not one."""
+    found, ok = avro.decode_records(TRADE_SCHEMA, *avro.binary_parts(pa.array(bodies, pa.binary())), exact=exact)
+    return [r if fine else None for r, fine in zip(found.to_pylist(), ok)]
 
 
-@pytest.fixture(scope="module")
-def writer():
-    return avro.compile_writer(TRADE_SCHEMA)
+def encode(records, header=b""):
+    layout = avro.spark_type(TRADE_SCHEMA)
+    return avro.encode_records(TRADE_SCHEMA, pa.array(records, to_arrow_type(layout)), header)
 
 
-def test_golden_body_encodes_and_decodes(reader, writer):
-    out = bytearray()
-    writer(GOLDEN_RECORD, out)
-    assert bytes(out) == GOLDEN_BODY
-    assert avro.decode_record(reader, GOLDEN_BODY) == GOLDEN_RECORD
+def test_golden_body_encodes_and_decodes():
+    values, errors = encode([GOLDEN_RECORD] * 2, b"xy")
+    assert values.to_pylist() == [b"xy" + GOLDEN_BODY] * 2 and errors.null_count == 2
+    assert decode([GOLDEN_BODY, GOLDEN_BODY]) == [GOLDEN_RECORD] * 2
+    assert decode([]) == [] and len(encode([])[0]) == 0
 
 
 def test_frame_header():
@@ -76,15 +80,27 @@ def test_frame_header():
         GOLDEN_BODY[:-8] + b"\x08" + GOLDEN_BODY[-7:],  # exchange index 4: past the last symbol
         bytes.fromhex("04ff41") + GOLDEN_BODY[10:],  # trade_id with invalid UTF-8
         GOLDEN_BODY[:20],  # ends inside the price
+        b"",
+        b"\x01" + GOLDEN_BODY[1:],  # a length below zero
+        b"\xff" * 12,  # a number without an end
     ],
 )
-def test_bad_bodies_are_rejected(reader, body):
-    with pytest.raises(avro.AvroError):
-        avro.decode_record(reader, body)
+def test_bad_bodies_are_rejected(body):
+    # Its neighbours in the batch are read all the same.
+    assert decode([GOLDEN_BODY, body, GOLDEN_BODY]) == [GOLDEN_RECORD, None, GOLDEN_RECORD]
 
 
-def test_trailing_bytes_allowed_when_not_exact(reader):
-    assert avro.decode_record(reader, GOLDEN_BODY + b"\x00\x01", exact=False) == GOLDEN_RECORD
+def test_a_character_split_between_texts_is_rejected():
+    first = {**GOLDEN_RECORD, "trade_id": "aé", "symbol": "b"}
+    body = encode([first])[0][0].as_py()
+    assert decode([body]) == [first]
+    # The same bytes, with the character's second byte moved into the next text.
+    moved = b"\x04" + body[1:3] + b"\x04" + body[3:4] + body[5:]
+    assert decode([moved, GOLDEN_BODY]) == [None, GOLDEN_RECORD]
+
+
+def test_trailing_bytes_allowed_when_not_exact():
+    assert decode([GOLDEN_BODY + b"\x00\x01"], exact=False) == [GOLDEN_RECORD]
 
 
 text = st.text(max_size=40)
@@ -102,18 +118,23 @@ records = st.fixed_dictionaries({
 
 
 @settings(max_examples=200, deadline=None)
-@given(records)
-def test_round_trip(reader, writer, rec):
-    out = bytearray()
-    writer(rec, out)
-    assert avro.decode_record(reader, bytes(out)) == rec
-
-
-def test_writer_refuses_what_does_not_fit(writer):
-    for bad in [{**GOLDEN_RECORD, "quantity": 1.5}, {**GOLDEN_RECORD, "exchange": "nyse"},
-                {**GOLDEN_RECORD, "price": "1.0"}, {**GOLDEN_RECORD, "quantity": 2**31}]:
-        with pytest.raises(avro.AvroError):
-            writer(bad, bytearray())
+@given(st.lists(records, max_size=6))
+def test_round_trip(recs):
+    values, errors = encode(recs)
+    assert errors.null_count == len(recs) and decode(values.to_pylist()) == recs
+
+
+def test_writer_refuses_what_does_not_fit():
+    bad = [{**GOLDEN_RECORD, "exchange": "nyse"}, {**GOLDEN_RECORD, "trade_id": None}, {**GOLDEN_RECORD, "metadata": None}, None]
+    values, errors = encode([*bad, GOLDEN_RECORD])
+    assert values.to_pylist() == [None] * 4 + [GOLDEN_BODY]
+    assert errors.to_pylist()[0] == "not an enum symbol" and errors.null_count == 1
+    layout = avro.spark_type(TRADE_SCHEMA)
+    for column, kind in (("quantity", "double"), ("quantity", "long"), ("price", "string")):
+        fields = [T.StructField(f.name, getattr(T, kind.capitalize() + "Type")() if f.name == column else f.dataType) for f in layout.fields]
+        value = {"double": 1.5, "long": 2**31, "string": "x"}[kind]
+        with pytest.raises(pa.ArrowInvalid):
+            avro.encode_records(TRADE_SCHEMA, pa.array([{**GOLDEN_RECORD, column: value}], to_arrow_type(T.StructType(fields))))
 
 
 def test_spark_type_and_merge():

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import pyarrow as pa
+
 from conftest import tables
 from ticklake.functions import avro
 from ticklake.functions.partitioner import key_partition
@@ -13,7 +15,13 @@ from ticklake.plans import producer
 
 def _reader(spark, path, schema_id=1):
     text = spark.read.parquet(f"{path}/trade_schemas.parquet").where(f"schema_id = {schema_id}").first().schema_json
-    return avro.compile_reader(avro.parse_schema(text))
+
+    def read(frame):
+        records, ok = avro.decode_records(avro.parse_schema(text), *avro.binary_parts(pa.array([bytes(frame[5:])])))
+        assert ok.all()
+        return records[0].as_py()
+
+    return read
 
 
 def _iso(ts: dt.datetime) -> str:
@@ -29,7 +37,7 @@ def test_encode_frames_decode_back(spark):
     assert len(frames) == len(silver)
     for f in frames:
         assert f.value[:5] == b"\x00\x00\x00\x00\x01"
-        rec = avro.decode_record(read, bytes(f.value[5:]))
+        rec = read(f.value)
         row = silver[f.trade_id]
         assert bytes(f.key) == row.trader_id.encode()
         assert rec["trade_timestamp"] == _iso(row.trade_timestamp)
@@ -62,7 +70,7 @@ def test_trade_publish(spark):
     assert [r.offset for r in by_draft] == list(range(len(by_draft)))
     for r in published:
         assert (r.topic, r.partition) == ("trades", 0)
-        rec = avro.decode_record(read, bytes(r.value[5:]))
+        rec = read(r.value)
         a = accepted[r.draft_id]
         assert rec["trade_id"] == a.trade_id and rec["price"] == a.price and rec["quantity"] == a.quantity
         assert rec["trader_id"] == a.trader_id and rec["metadata"]["source"] == a.source

@@ -1,33 +1,32 @@
-"""Avro binary encoding of single records, per the Avro specification.
+"""Avro binary records as whole Arrow columns, per the Avro specification.
 
 Spark's own ``from_avro``/``to_avro`` need the spark-avro package; where it is
-not loaded, the decode and encode operators run these helpers inside Arrow
-batch jobs (``mapInArrow``), one record at a time. Only what record schemas
-use is covered: primitives, records, enums, unions, arrays, maps and fixed.
-
-``compile_reader(schema)`` returns ``read(buf, pos) -> (value, pos)`` and
-``compile_writer(schema)`` returns ``write(value, out: bytearray)``. Records
-decode to dicts; enums to their symbol text; unions to the branch value.
-``decode_record`` raises ``AvroError`` for any malformed input.
+not loaded, the decode and encode operators use these helpers inside Arrow batch
+jobs. A batch of records is read field by field: each step takes one field of all
+records at once with numpy, since a field begins where the one before it ended.
+Covered is what record schemas of flat messages use: primitives, records, enums,
+fixed, and unions of null and one type.
 """
 
 from __future__ import annotations
 
 import json
-import struct
-from typing import Any, Callable
+from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import types as T
 
 
 class AvroError(ValueError):
-    """The bytes are not a record of the schema, or a value does not fit it."""
+    """The schema has a type that columns cannot hold."""
 
 
-_DOUBLE = struct.Struct("<d")
-_FLOAT = struct.Struct("<f")
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
+_FIXED_WIDTH = {"float": (4, "<f4"), "double": (8, "<f8")}
+#: Bytes after a batch's last record, so that a fixed-width value can be read anywhere.
+_PADDING = 16
 
 
 def parse_schema(text: str) -> Any:
@@ -55,337 +54,230 @@ def _register(schema: dict, names: dict[str, Any], namespace: str | None) -> str
     return ns
 
 
-# ---------------------------------------------------------------- reading
-
-
-def read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    """Zig-zag variable-length long at ``pos``."""
-    b = buf[pos]
-    if b < 0x80:
-        # One byte: lengths, enum and union indexes are almost always this short.
-        return (b >> 1) ^ -(b & 1), pos + 1
-    pos += 1
-    n = b & 0x7F
-    shift = 7
-    while b & 0x80:
-        if shift > 63:
-            raise AvroError("varint too long")
-        b = buf[pos]
-        pos += 1
-        n |= (b & 0x7F) << shift
-        shift += 7
-    return (n >> 1) ^ -(n & 1), pos
-
-
-def _read_int(buf: bytes, pos: int) -> tuple[int, int]:
-    start = pos
-    v, pos = read_long(buf, pos)
-    if pos - start > 5 or v < _INT_MIN or v > _INT_MAX:
-        raise AvroError("int out of range")
-    return v, pos
-
-
-def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
-    n, pos = read_long(buf, pos)
-    end = pos + n
-    if n < 0 or end > len(buf):
-        raise AvroError("bytes past the end")
-    return buf[pos:end], end
-
-
-def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
-    b = buf[pos]
-    if b < 0x80 and not b & 1:
-        pos += 1
-        end = pos + (b >> 1)
-        if end > len(buf):
-            raise AvroError("string past the end")
-        return buf[pos:end].decode("utf-8"), end
-    n, pos = read_long(buf, pos)
-    end = pos + n
-    if n < 0 or end > len(buf):
-        raise AvroError("string past the end")
-    return buf[pos:end].decode("utf-8"), end
-
-
-def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
-    if pos + 8 > len(buf):
-        raise AvroError("double past the end")
-    return _DOUBLE.unpack_from(buf, pos)[0], pos + 8
-
-
-def _read_float(buf: bytes, pos: int) -> tuple[float, int]:
-    if pos + 4 > len(buf):
-        raise AvroError("float past the end")
-    return _FLOAT.unpack_from(buf, pos)[0], pos + 4
-
-
-def _read_boolean(buf: bytes, pos: int) -> tuple[bool, int]:
-    b = buf[pos]
-    if b > 1:
-        raise AvroError("bad boolean")
-    return b == 1, pos + 1
-
-
-def _read_null(buf: bytes, pos: int) -> tuple[None, int]:
-    return None, pos
-
-
-_PRIMITIVE_READERS: dict[str, Callable] = {
-    "null": _read_null,
-    "boolean": _read_boolean,
-    "int": _read_int,
-    "long": read_long,
-    "float": _read_float,
-    "double": _read_double,
-    "bytes": _read_bytes,
-    "string": _read_string,
-}
-
-
-def compile_reader(schema: Any, names: dict | None = None, namespace: str | None = None) -> Callable:
-    """Build a reader function for a parsed schema."""
-    names = {} if names is None else names
-    if isinstance(schema, str):
-        if schema in _PRIMITIVE_READERS:
-            return _PRIMITIVE_READERS[schema]
-        return compile_reader(_named(schema, names, namespace), names, namespace)
-    if isinstance(schema, list):
-        branches = [compile_reader(s, names, namespace) for s in schema]
-        count = len(branches)
-
-        def read_union(buf, pos):
-            i, pos = read_long(buf, pos)
-            if i < 0 or i >= count:
-                raise AvroError("union index out of range")
-            return branches[i](buf, pos)
-
-        return read_union
-    kind = schema["type"]
-    if kind in _PRIMITIVE_READERS and kind not in ("record", "enum"):
-        return _PRIMITIVE_READERS[kind]
-    if kind in ("record", "error"):
-        ns = _register(schema, names, namespace)
-        fields = [(f["name"], compile_reader(f["type"], names, ns)) for f in schema["fields"]]
-
-        def read_record(buf, pos):
-            out = {}
-            for name, reader in fields:
-                out[name], pos = reader(buf, pos)
-            return out, pos
-
-        return read_record
-    if kind == "enum":
-        _register(schema, names, namespace)
-        symbols = list(schema["symbols"])
-        count = len(symbols)
-
-        def read_enum(buf, pos):
-            i, pos = read_long(buf, pos)
-            if i < 0 or i >= count:
-                raise AvroError("enum index out of range")
-            return symbols[i], pos
-
-        return read_enum
-    if kind == "fixed":
-        _register(schema, names, namespace)
-        size = int(schema["size"])
-
-        def read_fixed(buf, pos):
-            end = pos + size
-            if end > len(buf):
-                raise AvroError("fixed past the end")
-            return buf[pos:end], end
-
-        return read_fixed
-    if kind in ("array", "map"):
-        item = compile_reader(schema["items" if kind == "array" else "values"], names, namespace)
-
-        def read_blocks(buf, pos):
-            items = []
-            while True:
-                n, pos = read_long(buf, pos)
-                if n == 0:
-                    break
-                if n < 0:
-                    n = -n
-                    _, pos = read_long(buf, pos)
-                for _ in range(n):
-                    if kind == "map":
-                        k, pos = _read_string(buf, pos)
-                        v, pos = item(buf, pos)
-                        items.append((k, v))
-                    else:
-                        v, pos = item(buf, pos)
-                        items.append(v)
-            return (dict(items) if kind == "map" else items), pos
-
-        return read_blocks
-    raise AvroError(f"unsupported type {kind!r}")
-
-
-def decode_record(reader: Callable, body: bytes, *, exact: bool = True) -> Any:
-    """Decode one value from ``body``; with ``exact``, no byte may be left over."""
-    try:
-        value, pos = reader(body, 0)
-    except (IndexError, UnicodeDecodeError, struct.error) as exc:
-        raise AvroError(f"not a record of the schema: {exc}") from exc
-    if exact and pos != len(body):
-        raise AvroError("bytes left after the record")
-    return value
-
-
-# ---------------------------------------------------------------- writing
-
-
-def _write_long(v: int, out: bytearray) -> None:
-    n = (v << 1) ^ (v >> 63)
-    while n & ~0x7F:
-        out.append((n & 0x7F) | 0x80)
-        n >>= 7
-    out.append(n)
-
-
-def _write_int(v: Any, out: bytearray) -> None:
-    if isinstance(v, bool) or not isinstance(v, int) or v < _INT_MIN or v > _INT_MAX:
-        raise AvroError("not an int")
-    _write_long(v, out)
-
-
-def _write_long_checked(v: Any, out: bytearray) -> None:
-    if isinstance(v, bool) or not isinstance(v, int):
-        raise AvroError("not a long")
-    _write_long(v, out)
-
-
-def _write_string(v: Any, out: bytearray) -> None:
-    if not isinstance(v, str):
-        raise AvroError("not a string")
-    data = v.encode("utf-8")
-    _write_long(len(data), out)
-    out += data
-
-
-def _write_bytes(v: Any, out: bytearray) -> None:
-    if not isinstance(v, (bytes, bytearray)):
-        raise AvroError("not bytes")
-    _write_long(len(v), out)
-    out += v
-
-
-def _write_double(v: Any, out: bytearray) -> None:
-    if isinstance(v, bool) or not isinstance(v, (int, float)):
-        raise AvroError("not a number")
-    out += _DOUBLE.pack(float(v))
-
-
-def _write_float(v: Any, out: bytearray) -> None:
-    if isinstance(v, bool) or not isinstance(v, (int, float)):
-        raise AvroError("not a number")
-    out += _FLOAT.pack(float(v))
-
-
-def _write_boolean(v: Any, out: bytearray) -> None:
-    if not isinstance(v, bool):
-        raise AvroError("not a boolean")
-    out.append(1 if v else 0)
-
-
-def _write_null(v: Any, out: bytearray) -> None:
-    if v is not None:
-        raise AvroError("not null")
-
-
-_PRIMITIVE_WRITERS: dict[str, Callable] = {
-    "null": _write_null,
-    "boolean": _write_boolean,
-    "int": _write_int,
-    "long": _write_long_checked,
-    "float": _write_float,
-    "double": _write_double,
-    "bytes": _write_bytes,
-    "string": _write_string,
-}
-
-
-def compile_writer(schema: Any, names: dict | None = None, namespace: str | None = None) -> Callable:
-    """Build a writer function for a parsed schema."""
-    names = {} if names is None else names
-    if isinstance(schema, str):
-        if schema in _PRIMITIVE_WRITERS:
-            return _PRIMITIVE_WRITERS[schema]
-        return compile_writer(_named(schema, names, namespace), names, namespace)
-    if isinstance(schema, list):
-        branches = [compile_writer(s, names, namespace) for s in schema]
-
-        def write_union(v, out):
-            # The first branch that takes the value wins, as Avro writers resolve unions.
-            for i, writer in enumerate(branches):
-                trial = bytearray()
-                try:
-                    writer(v, trial)
-                except (AvroError, ValueError, TypeError, KeyError):
-                    continue
-                _write_long(i, out)
-                out += trial
-                return
-            raise AvroError("value fits no union branch")
-
-        return write_union
-    kind = schema["type"]
-    if kind in _PRIMITIVE_WRITERS:
-        return _PRIMITIVE_WRITERS[kind]
-    if kind in ("record", "error"):
-        ns = _register(schema, names, namespace)
-        fields = [(f["name"], compile_writer(f["type"], names, ns)) for f in schema["fields"]]
-
-        def write_record(v, out):
-            if not isinstance(v, dict):
-                raise AvroError("not a record")
-            for name, writer in fields:
-                writer(v.get(name), out)
-
-        return write_record
-    if kind == "enum":
-        _register(schema, names, namespace)
-        index = {s: i for i, s in enumerate(schema["symbols"])}
-
-        def write_enum(v, out):
-            if v not in index:
-                raise AvroError("not an enum symbol")
-            _write_long(index[v], out)
-
-        return write_enum
-    if kind == "fixed":
-        _register(schema, names, namespace)
-        size = int(schema["size"])
-
-        def write_fixed(v, out):
-            if not isinstance(v, (bytes, bytearray)) or len(v) != size:
-                raise AvroError("wrong fixed size")
-            out += v
-
-        return write_fixed
-    if kind in ("array", "map"):
-        item = compile_writer(schema["items" if kind == "array" else "values"], names, namespace)
-
-        def write_blocks(v, out):
-            pairs = list(v.items()) if kind == "map" else list(v)
-            if pairs:
-                _write_long(len(pairs), out)
-                for p in pairs:
-                    if kind == "map":
-                        _write_string(p[0], out)
-                        item(p[1], out)
-                    else:
-                        item(p, out)
-            out.append(0)
-
-        return write_blocks
-    raise AvroError(f"unsupported type {kind!r}")
-
-
-# ---------------------------------------------------------------- Spark types
+def _optional(schema: list) -> tuple[int, Any]:
+    """(branch of null, the other type) of a union of null and one type."""
+    rest = [s for s in schema if s != "null"]
+    if len(rest) != 1 or len(schema) != 2:
+        raise AvroError("only unions of null and one type map to a column")
+    return schema.index("null"), rest[0]
+
+
+def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places of all bytes of the given spans, one after another."""
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(int(length.sum()))
+
+
+def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a binary column, and where each value starts and ends in them; a null is empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return np.concatenate([raw[bounds[0]:bounds[-1]], np.zeros(_PADDING, np.uint8)]), bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
+
+
+class _Reader:
+    """Where each record has been read to, and which ones turned out not to fit the schema."""
+
+    def __init__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray):
+        self.data, self.at, self.end, self.ok = data, start.copy(), end, np.ones(len(start), bool)
+
+    def take(self, rows: np.ndarray, width: np.ndarray | int) -> np.ndarray:
+        """Step over ``width`` bytes of each row; returns where they start, and 0 for rows that lack them."""
+        at = self.at[rows]
+        fits = (width >= 0) & (at + width <= self.end[rows])
+        self.ok[rows] &= fits
+        self.at[rows] = np.where(fits, at + width, at)
+        return np.where(fits, at, 0)
+
+    def longs(self, rows: np.ndarray, most: int = 10) -> np.ndarray:
+        """Zig-zag numbers of at most ``most`` bytes."""
+        value, going = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        for k in range(most):
+            byte = self.data[self.take(rows[going], 1)].astype(np.uint64)
+            value[going] |= (byte & np.uint64(0x7F)) << np.uint64(7 * k)
+            going = going[(byte >= 0x80) & self.ok[rows[going]]]
+            if not len(going):
+                break
+        self.ok[rows[going]] = False
+        return (value >> np.uint64(1)).view(np.int64) ^ -(value & np.uint64(1)).view(np.int64)
+
+    def index(self, rows: np.ndarray, count: int) -> np.ndarray:
+        found = self.longs(rows)
+        fits = (found >= 0) & (found < count)
+        self.ok[rows] &= fits
+        return np.where(fits, found, 0)
+
+    def texts(self, rows: np.ndarray, length: np.ndarray | None, kind: str) -> pa.Array:
+        length = self.longs(rows) if length is None else length
+        start = self.take(rows, length)
+        length = np.where(self.ok[rows], length, 0)
+        data = self.data[_spans(start, length)]
+        if kind == "string" and len(data) and data.max() >= 0x80:
+            opens = (np.cumsum(length) - length)[length > 0]
+            try:  # all at once: valid together, and none begins inside a character
+                data.tobytes().decode()
+                fine = not ((data[opens] & 0xC0) == 0x80).any()
+            except UnicodeDecodeError:
+                fine = False
+            if not fine:
+                for k in np.flatnonzero(length):
+                    try:
+                        self.data[start[k]:start[k] + length[k]].tobytes().decode()
+                    except UnicodeDecodeError:
+                        self.ok[rows[k]], length[k] = False, 0
+                data = self.data[_spans(start, length)]
+        offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+        return pa.Array.from_buffers(pa.string() if kind == "string" else pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def read(self, schema: Any, rows: np.ndarray, names: dict[str, Any], namespace: str | None = None) -> pa.Array:
+        """The next field of each row, as a column."""
+        if isinstance(schema, list):
+            none, rest = _optional(schema)
+            given = self.index(rows, 2) != none
+            found = self.read(rest, rows[given], names, namespace)
+            return found.take(pa.array(np.cumsum(given) - 1, mask=~given))
+        kind = schema if isinstance(schema, str) else schema["type"]
+        if isinstance(kind, (dict, list)):
+            return self.read(kind, rows, names, namespace)
+        if kind == "null":
+            return pa.nulls(len(rows))
+        if kind in ("string", "bytes"):
+            return self.texts(rows, None, kind)
+        if kind == "int":
+            found = self.longs(rows, 5)
+            fits = found == found.astype(np.int32)
+            self.ok[rows] &= fits
+            return pa.array(np.where(fits, found, 0).astype(np.int32))
+        if kind == "long":
+            return pa.array(self.longs(rows))
+        if kind == "boolean":
+            found = self.data[self.take(rows, 1)]
+            self.ok[rows] &= found <= 1
+            return pa.array(found == 1)
+        if kind in _FIXED_WIDTH:
+            width, form = _FIXED_WIDTH[kind]
+            return pa.array(self.data[self.take(rows, width)[:, None] + np.arange(width)].view(form)[:, 0])
+        if isinstance(schema, str):
+            return self.read(_named(schema, names, namespace), rows, names, namespace)
+        namespace = _register(schema, names, namespace)
+        if kind == "enum":
+            return pa.array(schema["symbols"], pa.string()).take(pa.array(self.index(rows, len(schema["symbols"]))))
+        if kind == "fixed":
+            return self.texts(rows, np.full(len(rows), int(schema["size"])), "bytes")
+        if kind == "record":
+            fields = [(f["name"], self.read(f["type"], rows, names, namespace)) for f in schema["fields"]]
+            return pa.StructArray.from_arrays([a for _, a in fields], [n for n, _ in fields])
+        raise AvroError(f"unsupported type {kind!r}")
+
+
+def decode_records(schema: Any, data: np.ndarray, start: np.ndarray, end: np.ndarray, *, exact: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """The records at the given spans of ``data`` (see ``binary_parts``), and which of them are sound.
+
+    With ``exact``, no byte of a span may be left over. What an unsound row holds means nothing.
+    """
+    reader = _Reader(data, start, end)
+    found = reader.read(schema, np.arange(len(start)), {})
+    return found, reader.ok & (reader.at == end) if exact else reader.ok
+
+
+def _varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Zig-zag numbers as bytes, and how many each one takes."""
+    left = ((values << 1) ^ (values >> 63)).view(np.uint64)
+    parts = left[:, None] >> (np.arange(10, dtype=np.uint64) * np.uint64(7))
+    length = np.maximum(1, (parts > 0).sum(1))
+    data = (parts & np.uint64(0x7F)).astype(np.uint8)
+    data[np.arange(10) < length[:, None] - 1] |= 0x80
+    return data[np.arange(10) < length[:, None]], length
+
+
+class _Writer:
+    """Pieces of bytes for all rows, field by field, and the first reason why a row does not fit."""
+
+    def __init__(self, rows: int):
+        self.pieces: list[tuple[np.ndarray, np.ndarray]] = []
+        self.errors, self._rows = np.full(rows, None, object), rows
+
+    def refuse(self, rows: np.ndarray, reason: str) -> None:
+        self.errors[rows[self.errors[rows] == None]] = reason
+
+    def add(self, rows: np.ndarray, data: np.ndarray, length: np.ndarray) -> None:
+        lengths = np.zeros(self._rows, np.int64)
+        lengths[rows] = length
+        self.pieces.append((data, lengths))
+
+    def write(self, schema: Any, column: pa.Array, rows: np.ndarray, names: dict[str, Any], namespace: str | None = None) -> None:
+        if isinstance(schema, list):
+            none, rest = _optional(schema)
+            given = column.is_valid().to_numpy(zero_copy_only=False)
+            self.add(rows, *_varints(np.where(given, 1 - none, none)))
+            self.write(rest, column.filter(pa.array(given)), rows[given], names, namespace)
+            return
+        kind = schema if isinstance(schema, str) else schema["type"]
+        if isinstance(kind, (dict, list)):
+            self.write(kind, column, rows, names, namespace)
+            return
+        if isinstance(schema, str) and kind not in _PRIMITIVES:
+            self.write(_named(schema, names, namespace), column, rows, names, namespace)
+            return
+        if column.null_count and kind != "null":
+            self.refuse(rows[column.is_null().to_numpy(zero_copy_only=False)], f"null is not of type {kind}")
+        if kind == "record":
+            namespace = _register(schema, names, namespace)
+            for f in schema["fields"]:
+                at = column.type.get_field_index(f["name"])
+                self.write(f["type"], pc.struct_field(column, at) if at >= 0 else pa.nulls(len(column)), rows, names, namespace)
+        elif kind == "enum":
+            _register(schema, names, namespace)
+            index = pc.index_in(column.cast(pa.string()), pa.array(schema["symbols"], pa.string()))
+            self.refuse(rows[index.is_null().to_numpy(zero_copy_only=False)], "not an enum symbol")
+            self.add(rows, *_varints(index.fill_null(0).to_numpy().astype(np.int64)))
+        elif kind in ("string", "bytes", "fixed"):
+            data, start, end = binary_parts(column.cast(pa.large_string()) if kind == "string" else column)
+            if kind == "fixed":
+                _register(schema, names, namespace)
+                self.refuse(rows[end - start != int(schema["size"])], "wrong fixed size")
+            else:
+                self.add(rows, *_varints(end - start))
+            self.add(rows, data[:-_PADDING], end - start)
+        elif kind in ("int", "long"):
+            self.add(rows, *_varints(column.cast(pa.int32() if kind == "int" else pa.int64()).fill_null(0).to_numpy().astype(np.int64)))
+        elif kind in _FIXED_WIDTH:
+            width, form = _FIXED_WIDTH[kind]
+            values = column.cast(pa.float64()).fill_null(0.0).to_numpy().astype(form)
+            self.add(rows, values.view(np.uint8), np.full(len(rows), width))
+        elif kind == "boolean":
+            self.add(rows, column.cast(pa.bool_()).fill_null(False).to_numpy(zero_copy_only=False).astype(np.uint8), np.ones(len(rows), np.int64))
+        elif kind != "null":
+            raise AvroError(f"unsupported type {kind!r}")
+
+
+def encode_records(schema: Any, column: pa.Array, header: bytes = b"") -> tuple[pa.Array, pa.Array]:
+    """(values, errors): each record of a struct column after ``header``, or null and why it does not fit the schema."""
+    n = len(column)
+    writer = _Writer(n)
+    writer.add(np.arange(n), np.tile(np.frombuffer(header, np.uint8), n), np.full(n, len(header)))
+    writer.write(schema, column, np.arange(n), {})
+    ends = np.cumsum(sum(length for _, length in writer.pieces))
+    at = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    out = np.zeros(int(ends[-1]) if n else 0, np.uint8)
+    for data, length in writer.pieces:
+        out[_spans(at, length)] = data
+        at = at + length
+    offsets = pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32))
+    errors = pa.array(writer.errors, pa.string())
+    values = pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(out)])
+    return pc.if_else(errors.is_null(), values, pa.scalar(None, pa.binary())), errors
+
+
+def shaped(column: pa.Array, layout: pa.DataType) -> pa.Array:
+    """``column`` in another layout: a record's fields by name, with nulls for those it lacks."""
+    if not pa.types.is_struct(layout):
+        return column.cast(layout)
+    fields = [layout.field(k) for k in range(layout.num_fields)]
+    at = [column.type.get_field_index(f.name) for f in fields]
+    arrays = [shaped(pc.struct_field(column, k), f.type) if k >= 0 else pa.nulls(len(column), f.type) for k, f in zip(at, fields)]
+    return pa.StructArray.from_arrays(arrays, fields=fields, mask=column.is_null())
 
 
 def spark_type(schema: Any, names: dict | None = None, namespace: str | None = None) -> T.DataType:
@@ -417,10 +309,6 @@ def spark_type(schema: Any, names: dict | None = None, namespace: str | None = N
     if kind == "fixed":
         _register(schema, names, namespace)
         return T.BinaryType()
-    if kind == "array":
-        return T.ArrayType(spark_type(schema["items"], names, namespace))
-    if kind == "map":
-        return T.MapType(T.StringType(), spark_type(schema["values"], names, namespace))
     return spark_type(kind, names, namespace)
 
 

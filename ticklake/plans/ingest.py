@@ -14,9 +14,9 @@ from ticklake.functions.frames import body_length, header_schema_id, magic_byte
 from ticklake.operators.dedup import drop_repeated_landings
 from ticklake.operators.frames import decode_frames
 from ticklake.operators.records import flatten_record
-from ticklake.session import pin_utc
+from ticklake.session import pin_utc, run_folder
 from ticklake.sources.catalogue import SchemaCatalogue
-from ticklake.sources.tables import read_table
+from ticklake.sources.tables import materialize, read_table
 from ticklake.sources.topic import offsets_since
 
 READER_SCHEMA_ID = 1
@@ -70,7 +70,7 @@ def frame_health_daily(spark: SparkSession, tables: str) -> DataFrame:
     pin_utc(spark)
     cat = catalogue(spark, tables)
     msgs = read_table(spark, tables, "trade_messages").select(*trades.MESSAGE_KEY, "timestamp", "value")
-    decoded = decode_frames(msgs, cat, record_type=cat.record_type(READER_SCHEMA_ID))
+    decoded = decode_frames(msgs, cat, records=False)
     outcomes = decoded.select(
         *trades.MESSAGE_KEY,
         F.to_date("timestamp").alias("day"),
@@ -153,9 +153,9 @@ def key_skew_report(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     kept keys above it, which are at most k distinct counts, so no step
     gathers all keys in one task.
     """
-    msgs = _messages(spark, tables, "key")
-    per_key = msgs.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
-    total = msgs.count()
+    counts = _messages(spark, tables, "key").groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
+    per_key = materialize(counts, run_folder(spark, "key-counts"))  # total, cut and ranks all come from these
+    total = per_key.agg(F.sum("messages")).first()[0]
     top = per_key.orderBy(F.desc("messages")).limit(k).agg(F.min("messages").alias("cut")).first()
     if top is None or top.cut is None:
         return per_key.limit(0).select(
@@ -184,7 +184,7 @@ def schema_rollout_share(spark: SparkSession, tables: str) -> DataFrame:
     pin_utc(spark)
     cat = catalogue(spark, tables)
     msgs = read_table(spark, tables, "trade_messages").select(*trades.MESSAGE_KEY, "timestamp", "value")
-    decoded = decode_frames(msgs, cat, record_type=cat.record_type(READER_SCHEMA_ID))
+    decoded = decode_frames(msgs, cat, records=False)
     good = decoded.where(F.col("frame_error").isNull()).select(
         *trades.MESSAGE_KEY, F.date_trunc("hour", "timestamp").alias("hour"), "schema_id"
     )

@@ -143,7 +143,8 @@ def dedup_discards(spark: SparkSession, tables: str) -> DataFrame:
     The kept message per trade id is a pre-aggregated ``min_by``; joining it
     back is a join on trade id whose hot keys AQE's skew handling splits.
     """
-    valid = _valid_messages(spark, tables)
+    needed = [*trades.MESSAGE_KEY, "trade_id", "kafka_timestamp", "price", "quantity", "trade_timestamp"]
+    valid = drop_repeated_landings(valid_trades(_bronze_flat(spark, tables)).select(*needed))
     kept = first_arrival(valid).select(
         "trade_id",
         F.col("partition").alias("kept_partition"),

@@ -60,7 +60,7 @@ class LayerPaths:
 
 
 def bronze_records(messages: DataFrame, catalogue: SchemaCatalogue, *, reader_schema_id: int = 1,
-                   landing_dedup: str = "global", landing_delay: str = "1 hour") -> DataFrame:
+                   landing_dedup: str = "global", landing_delay: str = "1 hour", records: bool = True) -> DataFrame:
     """Envelopes -> decoded rows with ``frame_error``; the reader layout is one schema's fields.
 
     ``landing_dedup`` drops repeated landings of a message (same topic,
@@ -73,7 +73,7 @@ def bronze_records(messages: DataFrame, catalogue: SchemaCatalogue, *, reader_sc
     """
     env = messages.select("topic", "partition", "offset", "timestamp", "value")
     env = drop_landings(env, landing_dedup, time_col="timestamp", delay=landing_delay)
-    return decode_frames(env, catalogue, record_type=catalogue.record_type(reader_schema_id))
+    return decode_frames(env, catalogue, record_type=catalogue.record_type(reader_schema_id), records=records)
 
 
 def drop_landings(df: DataFrame, mode: str, *, time_col: str, delay: str = "1 hour") -> DataFrame:
@@ -122,7 +122,7 @@ def start_bronze(messages: DataFrame, catalogue: SchemaCatalogue, paths: LayerPa
     out of its shuffle and only bad keys in its state.
     """
     good = bronze_rows(bronze_records(messages, catalogue, landing_dedup=landing_dedup))
-    bad = frame_quarantine_rows(bronze_records(messages, catalogue, landing_dedup="off"))
+    bad = frame_quarantine_rows(bronze_records(messages, catalogue, landing_dedup="off", records=False))
     bad = drop_landings(bad, landing_dedup, time_col="kafka_timestamp")
     return [
         paths.append(good, "bronze", "bronze_trades", trigger),
