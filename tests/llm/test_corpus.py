@@ -180,6 +180,29 @@ def test_private_data_of_any_script(spark):
     assert moved.count() == 26
 
 
+def test_no_kind_runs_out_of_surrogates(spark):
+    # Made-up numbers: ten rows of an aligned table, and every number of a tiny range.
+    table = [(k, f"+1          {k}") for k in range(10)]
+    got = private_data.replace_private_data(spark.createDataFrame(table, "doc_id long, text string"), b"key").collect()
+    assert {(r.doc_id, r.text, r.n_entities) for r in got} == {(k, t, 0) for k, t in table}
+    for kind, texts in {"phone": [f"+1{k}" for k in range(10)], "ssn": [f"{k:02}" for k in range(100)], "card": [str(k) for k in range(10)],
+                        "ip": ["1.2.3.4", "10.0.0.1"]}.items():
+        rows = [{"kind": kind, "same": "".join(c for c in t if c.isalnum()) if kind != "ip" else t, "text": t} for t in texts]
+        moved = {r.same: r.attempt for r in private_data.settle_collisions(spark.createDataFrame(rows, "kind string, same string, text string"), b"key").collect()}
+        new = [private_data.surrogate(private_data._again(kind, r["same"], r["text"]), b"key", moved.get(r["same"], 0)) for r in rows]
+        assert len(set(new)) == len(new) and not set(new) & set(texts), kind
+    many = {private_data.surrogate(private_data._again("ip", "1.2.3.4", "1.2.3.4"), b"key", k) for k in range(2000)}
+    assert len(many) > 1990
+
+
+def test_people_without_titles(spark):
+    # Made-up people.
+    said = "John Smith called Anna Miller. Smith runs version 1.2.3.4 and v10.2.0.1; Anna-Lena J. Fox paid. The Long Road ended."
+    new = private_data.replace_private_data(spark.createDataFrame([(1, said)], "doc_id long, text string"), b"key").first().text
+    assert not re.search(r"John|Smith|Anna|Miller|Fox", new) and "version 1.2.3.4 and v10.2.0.1" in new and new.endswith("The Long Road ended.")
+    assert re.match(r"(\w+) (\w+) called (\w+) (\w+)\. \2 runs", new)
+
+
 def test_secrets_of_letters_alone():
     # Made-up secrets, in texts without a digit.
     for said in ("password=correcthorse", 'token = "abcdefghij"', "sk-" + "abcdefgh" * 2, "ghp_" + "abcdefgh" * 2, "AKIA" + "ABCDEFGH" * 2):

@@ -23,6 +23,14 @@ from ticklake.llm.tables import if_small, keep, read_table
 #: Titles that mark a name, by the gender they tell.
 TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Signora", "Госпожа", "Κυρία"),
           "m": ("Mr", "Herr", "Monsieur", "Sr", "Señor", "Signor", "Господин", "Κύριος"), "x": ("Dr", "Prof")}
+#: Given names that mark a name without a title, by the gender they tell. Names that are also common words are left out.
+MARKING = {"f": ("Alice Amelia Anna Barbara Camille Caroline Carmen Catherine Charlotte Christine Claire Diana Elizabeth Emily Emma Eva Fiona Hannah "
+                 "Helen Isabelle Jane Jennifer Jessica Karen Katharina Laura Linda Lisa Lucía Margaret Maria Marie Mary Monika Nancy Natalie Nicole "
+                 "Olivia Patricia Petra Rachel Rebecca Sabine Sandra Sarah Sophie Susan Teresa Ursula Victoria Анна Елена Мария Ольга Татьяна Μαρία Ελένη").split(),
+           "m": ("Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Dieter Edward Ethan Fernando François "
+                 "George Hans Henry Jacques James Jason Javier Jean John Jonathan Jorge José Joseph Juan Jürgen Kevin Klaus Lukas Manuel Martin Matthew "
+                 "Michael Michel Miguel Nicholas Patrick Paul Pedro Peter Philippe Pierre Richard Robert Ryan Samuel Stefan Stephen Steven Thomas Timothy "
+                 "Walter William Wolfgang Александр Дмитрий Иван Сергей Γιώργος Νίκος").split()}
 #: Given names that stand in for others, by script and gender.
 GIVEN = {"latin": {"f": "Ada Clara Elena Greta Ines Julia Lena Marta Nora Rosa Sofia Vera".split(),
                    "m": "Adam Bruno Carlo David Emil Felix Hugo Jonas Leo Marco Oscar Victor".split(),
@@ -44,20 +52,24 @@ _CAPITAL, _LETTER = r"[^\W\d_a-zа-яα-ω]", rf"(?:[^\W\d_]|[{_MARKS}])"
 #: A word of a name, also O'Neil or Smith-Jones, and an initial, which stays as it is.
 _NAME = rf"{_CAPITAL}(?:{_LETTER}+|(?=['’]{_CAPITAL}))(?:[-'’]{_CAPITAL}{_LETTER}+)*"
 _INITIAL = rf"{_CAPITAL}\. ?"
+_MARK = "|".join(sorted((n for names in MARKING.values() for n in names), key=lambda n: (-len(n), n)))
+#: Fewer digits after the spaces of a table are not a phone number.
+PHONE_DIGITS = 7
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=token = \")[^\"\s]{8,}|(?<=password=)\S{6,}|\b(?:sk|gh[pous])[-_][0-9A-Za-z]{16,}",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    "ip": r"(?<![\d.v])(?<![Vv]ersion )(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])\+\d[\d ().-]{6,16}\d(?!\w)|(?<![\w.-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
     "name": rf"\b(?P<titles>(?:(?:{_TITLE})\b\.? )+)(?P<name>(?:{_INITIAL})*{_NAME}(?: (?:{_INITIAL})*{_NAME}){{0,3}})",
+    "person": rf"\b(?P<given>(?:{_MARK})(?:-{_NAME})?) (?P<rest>(?:{_INITIAL})*{_NAME}(?: {_NAME})?)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without any of these has no entity.
-_HINT = re.compile(r"[@\d]|AKIA|token = \"|password=|sk[-_]|gh[pous][-_]|" + _TITLE)
-_GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+_HINT = re.compile(r"[@\d]|AKIA|token = \"|password=|sk[-_]|gh[pous][-_]|\b(?:" + f"{_TITLE}|{_MARK})")
+_GENDER = {word: gender for table in (TITLES, MARKING) for gender, words in table.items() for word in words}
 
 
 @dataclass(frozen=True)
@@ -126,7 +138,10 @@ def _names(text: str, titled: list[tuple[set[str], list[str]]]) -> list[Entity]:
 
 
 def find_entities(text: str | None) -> list[Entity]:
-    """All entities of a text in order; the earliest, then the first kind listed wins where they overlap."""
+    """All entities of a text in order; the earliest, then the first kind listed wins where they overlap.
+
+    A person needs a title or a common given name somewhere in the text.
+    """
     found, titled = [], []
     for match in _ANY.finditer(text) if text and _HINT.search(text) else ():
         if match["name"]:
@@ -134,6 +149,10 @@ def find_entities(text: str | None) -> list[Entity]:
             genders = {_GENDER[t] for t in re.findall(_TITLE, match["titles"])}
             words = words[:next((k for k, w in enumerate(words) if w[0].islower()), len(words))]
             titled += [(genders, words)] * bool(words)
+        elif match["given"]:
+            titled.append(({_GENDER[re.match(_MARK, match["given"])[0]]}, [match["given"], *re.findall(_NAME, match["rest"])]))
+        elif match.lastgroup == "phone_" and sum(c.isdecimal() for c in match[0]) < PHONE_DIGITS:
+            continue
         elif _replaceable(match[0]):
             found.append(Entity(match.lastgroup[:-1], *match.span(), match[0]))
     if not titled:
@@ -212,7 +231,9 @@ def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
         local, _, host = entity.text.lower().partition("@")
         return f"{_alike(_grown(local, attempt), stream)}@{_alike(host.split('.')[0], stream)}.example.net"
     if kind == "ip":
-        return ".".join(["10", *(str(next(stream)) for _ in range(3))])
+        # Private addresses first; then any, and at last with a port, so that there are more than texts can name.
+        new = ".".join([*(["10"] if attempt < GROW_AFTER else [str(next(stream))]), *(str(next(stream)) for _ in range(3))])
+        return new if attempt < 2 * GROW_AFTER else f"{new}:{1024 + (next(stream) << 8 | next(stream)) % 64000}"
     if kind == "surname":
         return _alike(_grown(entity.text, attempt), stream)
     if kind.startswith("given"):
@@ -226,11 +247,11 @@ def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
         rest = same[start:] if start else _grown(same, attempt)
         return same[:start] + _alike(rest, stream, letters="abcdef" if re.fullmatch("[0-9a-f]+", same) else None)
     fixed = {"card": 1, "iban": 2, "phone": 1 if entity.text[0] == "+" else 0}.get(kind, 0)
-    new = same[:fixed] + _alike(same[fixed:], stream)
+    new = same[:fixed] + _alike(same[fixed:] + same[-1] * (attempt // GROW_AFTER), stream)
     if kind == "card" and _luhn(same[:-1]) == same[-1]:
         new = new[:-1] + _luhn(new[:-1])
     left = iter(new)
-    return "".join(next(left) if c.isalnum() else c for c in entity.text)
+    return "".join([next(left) if c.isalnum() else c for c in entity.text] + list(left))
 
 
 def _entities(docs: DataFrame) -> DataFrame:
