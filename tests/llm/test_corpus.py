@@ -115,9 +115,10 @@ def test_common_passages_match_all_windows():
     for a, b in cases:
         sets = [[set(x[k:k + length].tolist()) for k in range(len(x) - length + 1)] for x in (a, b)]
         want = [k for k, x in enumerate(sets[0]) if any(100 * len(x & y) >= 75 * len(x | y) for y in sets[1])]
-        got = passages.common_passages(a.astype(np.uint64), b.astype(np.uint64), length, 75)[0]
+        got = passages.common_passages(a.astype(np.uint64), passages.Indexed(b.astype(np.uint64), length), length, 75)[0]
         assert got == passages._merged(np.array(want, np.int64), length)
-    assert passages.common_passages(*(x.astype(np.uint64) for x in cases[0]), length, 75)[0]
+    a, b = (x.astype(np.uint64) for x in cases[0])
+    assert passages.common_passages(a, passages.Indexed(b, length), length, 75)[0]
 
 
 def test_token_files(spark, docs, tmp_path):
