@@ -21,6 +21,11 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.join(chosen, same, "left_semi")
 
 
+def _spare(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    return "_" + "_".join(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
     model = quality.train_line_model(docs, read_table(spark, folder, "labels"))
@@ -37,7 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("least")
     found = near_dedup.near_duplicates(docs).groupBy("component", alone.alias("alone")).agg(least)
     rows = _only(docs, found.select("least.doc_id", "least.text_hash"))
-    return rows.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    content = _spare(rows)
+    return rows.withColumn(content, F.xxhash64("text")).dropDuplicates(["doc_id", content]).drop(content)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +54,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def replace_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data and secrets, and their new lengths."""
-    done = private_data.replace_private_data(docs).drop("n_entities")
-    return done.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else done
+    count = _spare(docs)
+    done = private_data.replace_private_data(docs).toDF(*docs.columns, count).drop(count)
+    return done.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else done
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
