@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import tables
-from ticklake.plans import ingest, producer, refine, stress, trading
+from ticklake.plans import ingest, producer, refine, stress, trading, warehouse
 from ticklake.streaming import jobs
 
 FLAT = ("trade_id string, trader_id string, symbol string, price double, quantity int, trade_timestamp {ts}, "
@@ -73,6 +73,8 @@ JOBS = [
     (trading.quarantine_replay, "topic string, partition int, offset bigint, trade_id string, trade_timestamp string, side string, exchange string, changed_rules string, in_silver boolean"),
     (trading.gold_restatement, "window struct<start:timestamp,end:timestamp>, trader_id string, before_quantity bigint, after_quantity bigint, before_count bigint, after_count bigint, before_avg_price double, after_avg_price double, before_value double, after_value double"),
     (trading.symbol_quality, "symbol string, trades bigint, problems string"),
+    (trading.best_execution, "trade_id string, trader_id string, symbol string, exchange string, side string, price double, quantity int, best_exchange string, best_price double, best_traded_at timestamp, cost double"),
+    (warehouse.trade_star_schema, "trade_id string, trade_date date, trader_key bigint, symbol_key bigint, broker_key bigint, side string, exchange string, quantity int, trade_value double"),
     (jobs.symbol_price_bars, "window struct<start:timestamp,end:timestamp>, symbol string, open_price double, high_price double, low_price double, close_price double, volume bigint, vwap double"),
     (ingest.topic_replay_offsets, "topic string, partition int, start_offset bigint, messages bigint"),
     (ingest.schema_rollout_share, "hour timestamp, schema_id int, messages bigint, share double"),

@@ -7,7 +7,7 @@ import random
 
 import pandas as pd
 
-from ticklake.operators.ordering import number_rows, number_runs, running_max_before
+from ticklake.operators.ordering import latest_before, number_rows, number_runs, running_max_before
 
 
 def _rows(n, seed=3):
@@ -74,3 +74,18 @@ def test_runs_of_a_hot_group_reach_over_slices(spark):
             want[(key, at)] = run
         assert len(got) == len(rows) and all(r.run == want[(r.key, r.at)] for r in got)
     assert number_runs(df.limit(0), ["at"], apart, partition_by=["key"], compare=["at"]).count() == 0
+
+
+def test_latest_before_reaches_over_slices(spark):
+    from pyspark.sql import functions as F
+
+    draw = random.Random(8)
+    rows = [(k, draw.choice(["hot"] * 6 + ["a", None]), draw.choice(["x"] * 20 + ["y", "z"])) for k in range(1200)]
+    df = spark.createDataFrame(rows, "id int, g string, c string")
+    for slices in (1, 30):
+        found = latest_before(df, ["id"], F.col("id"), category="c", categories=["x", "y", "z"], partition_by=["g"], slices=slices)
+        got, last = {r.id: list(r.latest) for r in found.collect()}, {}
+        for k, g, c in rows:
+            assert got[k] == [last.get((g, x)) for x in "xyz"]
+            last[g, c] = k
+        assert len(got) == len(rows)

@@ -41,6 +41,7 @@ QUERIES = {
     "trader_positions": trading.trader_positions,
     "quarantine_replay": trading.quarantine_replay,
     "gold_restatement": trading.gold_restatement,
+    "best_execution": trading.best_execution,
     "symbol_quality": trading.symbol_quality,
     "symbol_price_bars": jobs.symbol_price_bars,
     "topic_replay_offsets": ingest.topic_replay_offsets,

@@ -214,3 +214,42 @@ def number_runs(
         "_opens", (F.col("_left").isNull() | begins(F.col("_left"), F.col("_head"))).cast("long"))
     borders = borders.select("_slice", (F.sum(F.col("_runs") + F.col("_opens")).over(by_slice) - F.col("_runs")).alias("_offset"))
     return counted.join(F.broadcast(borders), "_slice").select(*df.columns, (F.col("_offset") + F.col("_run")).alias(name))
+
+
+def latest_before(
+    df: DataFrame,
+    order: Sequence[str],
+    value: Column,
+    *,
+    category: str,
+    categories: Sequence[str],
+    partition_by: Sequence[str],
+    name: str = "latest",
+    slices: int | None = None,
+) -> DataFrame:
+    """Add ``name``: for each of ``categories``, the ``value`` of the latest earlier row of that category.
+
+    An as-of join of a table with itself: rows of a group (``partition_by``) are
+    taken in ``order``, and the result is an array with one entry for each
+    category, null where no earlier row has it. A hot group is spread over slices; each slice
+    looks back inside itself first, then at what the group's earlier slices left.
+    """
+    keys = [*partition_by, *order]
+    sliced = df.withColumn("_value", value).repartitionByRange(_slices(df, slices), *keys)
+    ranged = materialize(sliced.withColumn("_slice", F.spark_partition_id()), run_folder(df.sparkSession, "latest-before"))
+    places = range(len(categories))
+    of = [F.when(F.col(category) == c, F.struct(F.col("_value").alias("v"))) for c in categories]
+    inside = Window.partitionBy("_slice", *partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    seen = ranged.withColumns({f"_in{i}": F.last(of[i], ignorenulls=True).over(inside) for i in places})
+    # One row for each group of a slice, so a group has at most as many as there are slices.
+    groups = [F.col(g).alias(f"_g{i}") for i, g in enumerate(partition_by)]
+    ends = ranged.groupBy(F.col("_slice").alias("_s"), *groups).agg(
+        *(F.max_by(of[i], F.when(of[i].isNotNull(), F.struct(*order))).alias(f"_end{i}") for i in places))
+    names = [f"_g{i}" for i in range(len(groups))]
+    earlier = Window.partitionBy(*names).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    left = ends.select("_s", *names, *(F.last(f"_end{i}", ignorenulls=True).over(earlier).alias(f"_left{i}") for i in places))
+    same = F.col("_slice") == F.col("_s")
+    for group, column in zip(names, partition_by):
+        same = same & F.col(group).eqNullSafe(F.col(column))
+    latest = F.array(*(F.coalesce(f"_in{i}", f"_left{i}")["v"] for i in places))
+    return seen.join(left, same).select(*df.columns, latest.alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ticklake import trades
 from ticklake.functions.money import cents, cents_to_amount, half_up_mean
 from ticklake.operators.dedup import drop_repeated_landings
-from ticklake.operators.ordering import number_runs, running_max_before
+from ticklake.operators.ordering import latest_before, number_runs, running_max_before
 from ticklake.operators.records import SILVER_RULES, RuleSet, failed_reasons, flatten_bronze, valid_trades
 from ticklake.functions.times import parse_event_time
 from ticklake.session import pin_utc
@@ -138,3 +138,24 @@ def symbol_quality(spark: SparkSession, tables: str) -> DataFrame:
                 "lower_case": F.col("symbol").rlike(r"\p{Ll}"), "unlisted": F.col("_listed").isNull()}
     return counts.join(listed, "symbol", "left").select(
         "symbol", "trades", F.concat_ws(", ", *(F.when(wrong, F.lit(name)) for name, wrong in problems.items())).alias("problems"))
+
+
+def best_execution(spark: SparkSession, tables: str) -> DataFrame:
+    """For each trade, the best price at which another exchange last traded its symbol, and what missing it cost.
+
+    The cost is negative where the trade did better. Without an earlier trade elsewhere there is nothing to compare.
+    """
+    silver = _table(spark, tables, "silver_trades")
+    shown = ["trade_id", "trader_id", "symbol", "exchange", "side", "price", "quantity"]
+    order = ["trade_timestamp", *trades.ARRIVAL_ORDER, "trade_id"]
+    last = latest_before(silver.select(*dict.fromkeys([*shown, *order])), order, F.struct("exchange", "price", "trade_timestamp"),
+                         category="exchange", categories=trades.VALID_EXCHANGES, partition_by=["symbol"], name="_last")
+    buys = F.col("side") == "BUY"
+    # The least entry is the best one: a seller's prices count downwards, and equal prices go by exchange.
+    ranked = F.transform(F.filter("_last", lambda t: t["exchange"] != F.col("exchange")), lambda t: F.struct(
+        F.when(buys, t["price"]).otherwise(-t["price"]).alias("rank"), t["exchange"].alias("exchange"), t["price"].alias("price"), t["trade_timestamp"].alias("at")))
+    best = last.withColumn("_best", F.array_min(ranked))
+    worse = cents(F.col("price")) - cents(F.col("_best.price"))
+    return best.select(
+        *shown, F.col("_best.exchange").alias("best_exchange"), F.col("_best.price").alias("best_price"), F.col("_best.at").alias("best_traded_at"),
+        cents_to_amount(F.when(buys, worse).otherwise(-worse) * F.col("quantity")).alias("cost"))

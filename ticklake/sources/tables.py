@@ -15,10 +15,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def file_system(spark: SparkSession, path: str):
+    """(file system, path) as Hadoop objects, for listing and renaming wherever the path lies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.getFileStatus(hpath).isFile()
 
 
@@ -28,8 +37,7 @@ FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Size of all files of a table."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.getContentSummary(hpath).getLength()
 
 
