@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import tables
-from ticklake.plans import ingest, producer, refine, stress, trading, warehouse
-from ticklake.streaming import jobs
+from ticklake.plans import compaction, ingest, producer, refine, stress, trading, warehouse
+from ticklake.streaming import amendments, evolution, jobs
 
 FLAT = ("trade_id string, trader_id string, symbol string, price double, quantity int, trade_timestamp {ts}, "
         "ingestion_timestamp string, exchange string, side string, broker string, source string, version int, "
@@ -75,6 +75,9 @@ JOBS = [
     (trading.symbol_quality, "symbol string, trades bigint, problems string"),
     (trading.best_execution, "trade_id string, trader_id string, symbol string, exchange string, side string, price double, quantity int, best_exchange string, best_price double, best_traded_at timestamp, cost double"),
     (warehouse.trade_star_schema, "trade_id string, trade_date date, trader_key bigint, symbol_key bigint, broker_key bigint, side string, exchange string, quantity int, trade_value double"),
+    (amendments.amendment_merge, GOLD),
+    (compaction.bronze_compaction, "day date, stored_rows bigint, files bigint"),
+    (evolution.schema_evolution, SILVER.replace("version int, ", "version int, order_type string, ")),
     (jobs.symbol_price_bars, "window struct<start:timestamp,end:timestamp>, symbol string, open_price double, high_price double, low_price double, close_price double, volume bigint, vwap double"),
     (ingest.topic_replay_offsets, "topic string, partition int, start_offset bigint, messages bigint"),
     (ingest.schema_rollout_share, "hour timestamp, schema_id int, messages bigint, share double"),

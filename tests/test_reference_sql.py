@@ -6,9 +6,9 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from conftest import tables
-from ticklake.plans import ingest, producer, refine, trading
+from ticklake.plans import compaction, ingest, producer, refine, trading
 from ticklake.plans.sql import available, load_sql
-from ticklake.streaming import jobs
+from ticklake.streaming import amendments, jobs
 
 QUERIES = {
     "bronze_flatten": refine.bronze_flatten,
@@ -41,6 +41,8 @@ QUERIES = {
     "trader_positions": trading.trader_positions,
     "quarantine_replay": trading.quarantine_replay,
     "gold_restatement": trading.gold_restatement,
+    "amendment_merge": amendments.amendment_merge,
+    "bronze_compaction": compaction.bronze_compaction,
     "best_execution": trading.best_execution,
     "symbol_quality": trading.symbol_quality,
     "symbol_price_bars": jobs.symbol_price_bars,

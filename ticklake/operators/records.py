@@ -45,8 +45,9 @@ def flatten_record(
 
 
 def flatten_bronze(bronze: DataFrame) -> DataFrame:
-    """Bronze (nested record plus lineage) to the flat trade layout, trader_id second."""
-    return flatten_record(bronze, "data", order=trades.CONTENT_COLUMNS)
+    """Bronze (nested record plus lineage) to the flat trade layout, trader_id second; fields of later schemas follow the known ones."""
+    later = [name for name, _ in leaf_paths(bronze.schema["data"].dataType) if name not in trades.CONTENT_COLUMNS]
+    return flatten_record(bronze, "data", order=[*trades.CONTENT_COLUMNS, *later])
 
 
 @dataclass(frozen=True)

@@ -21,21 +21,22 @@ from ticklake.sources.tables import exists, file_system
 
 
 class PartTable:
-    """A table under ``root`` with columns ``schema``, split by the values of column ``part`` (text).
+    """A table under ``root`` with columns ``schema``, split by column ``part``: short texts such as days or numbers, never null.
 
     Versions are whole numbers. The index has one entry for each part, so parts should
     number thousands, not millions. One job writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str, part: str):
         self.spark, self.root, self.part = spark, root.rstrip("/"), part
-        self.schema = T.StructType([f for f in schema.fields if f.name != part])
+        layout = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = T.StructType([f for f in layout.fields if f.name != part])
 
     def versions(self) -> list[int]:
         """All versions that were committed, in rising order."""
-        if not exists(self.spark, f"{self.root}/_index"):
+        if not exists(self.spark, f"{self.root}/index"):
             return []
-        fs, path = file_system(self.spark, f"{self.root}/_index")
+        fs, path = file_system(self.spark, f"{self.root}/index")
         names = [status.getPath().getName() for status in fs.listStatus(path)]
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
@@ -44,17 +45,20 @@ class PartTable:
         known = [v for v in self.versions() if before is None or v < before]
         if not known:
             return {}
-        text = self.spark.read.text(f"{self.root}/_index/{known[-1]}.json", wholetext=True).first()[0]
+        text = self.spark.read.text(f"{self.root}/index/{known[-1]}.json", wholetext=True).first()[0]
         return json.loads(text)
 
     def read(self, parts: Iterable[str] | None = None, *, before: int | None = None) -> DataFrame:
         """Rows of the latest version (below ``before``), of all parts or the given ones."""
         index = self.index(before)
-        chosen = index if parts is None else [p for p in parts if p in index]
+        return self.load([index[p]["folder"] for p in (index if parts is None else parts) if p in index])
+
+    def load(self, folders: Iterable[str]) -> DataFrame:
+        """Rows of the given folders, committed or not."""
         layout = T.StructType([*self.schema.fields, T.StructField("_part", T.StringType())])
-        folders = [f"{self.root}/{index[p]['folder']}" for p in chosen]
-        if folders:
-            found = self.spark.read.schema(layout).option("basePath", self.root).parquet(*folders)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        if paths:
+            found = self.spark.read.schema(layout).option("basePath", self.root).parquet(*paths)
         else:
             found = self.spark.createDataFrame([], layout)
         return found.select(*self.schema.names, F.col("_part").alias(self.part))
@@ -76,10 +80,10 @@ class PartTable:
         for part in replaced:
             index.pop(part, None)
         index.update({part: {**(notes or {}).get(part, {}), "folder": folder} for part, folder in folders.items()})
-        fs, draft = file_system(self.spark, f"{self.root}/_index/{uuid.uuid4().hex}.draft")
+        fs, draft = file_system(self.spark, f"{self.root}/index/{uuid.uuid4().hex}.draft")
         stream = fs.create(draft)
         stream.write(bytearray(json.dumps(index), "utf-8"))
         stream.close()
-        _, final = file_system(self.spark, f"{self.root}/_index/{version}.json")
-        if not fs.exists(final):
-            fs.rename(draft, final)
+        _, final = file_system(self.spark, f"{self.root}/index/{version}.json")
+        if not fs.exists(final) and not fs.rename(draft, final):
+            raise OSError(f"version {version} of {self.root} could not be committed")

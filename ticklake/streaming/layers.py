@@ -60,8 +60,9 @@ class LayerPaths:
 
 
 def bronze_records(messages: DataFrame, catalogue: SchemaCatalogue, *, reader_schema_id: int = 1,
-                   landing_dedup: str = "global", landing_delay: str = "1 hour", records: bool = True) -> DataFrame:
-    """Envelopes -> decoded rows with ``frame_error``; the reader layout is one schema's fields.
+                   landing_dedup: str = "global", landing_delay: str = "1 hour", records: bool = True,
+                   all_versions: bool = False) -> DataFrame:
+    """Envelopes -> decoded rows with ``frame_error``; the reader layout is one schema's fields, or those of ``all_versions``.
 
     ``landing_dedup`` drops repeated landings of a message (same topic,
     partition, offset), which file-based topics can produce:
@@ -73,7 +74,8 @@ def bronze_records(messages: DataFrame, catalogue: SchemaCatalogue, *, reader_sc
     """
     env = messages.select("topic", "partition", "offset", "timestamp", "value")
     env = drop_landings(env, landing_dedup, time_col="timestamp", delay=landing_delay)
-    return decode_frames(env, catalogue, record_type=catalogue.record_type(reader_schema_id), records=records)
+    layout = catalogue.union_type() if all_versions else catalogue.record_type(reader_schema_id)
+    return decode_frames(env, catalogue, record_type=layout, records=records)
 
 
 def drop_landings(df: DataFrame, mode: str, *, time_col: str, delay: str = "1 hour") -> DataFrame:
@@ -113,15 +115,18 @@ def frame_quarantine_rows(decoded: DataFrame) -> DataFrame:
 
 
 def start_bronze(messages: DataFrame, catalogue: SchemaCatalogue, paths: LayerPaths, *,
-                 trigger: dict[str, Any] | None = None, landing_dedup: str = "global") -> list[StreamingQuery]:
+                 trigger: dict[str, Any] | None = None, landing_dedup: str = "global", all_versions: bool = False) -> list[StreamingQuery]:
     """Bronze and frame-quarantine queries over one topic stream.
 
+    With ``all_versions`` bronze has the fields of every schema in the catalogue, so it
+    gains columns when a query is resumed with a newer schema.
+
     Repeated landings carry the same bytes, so a bad frame's copies are all
     bad: the quarantine query checks every landing where it is read and
     drops repeats among the bad frames only, which keeps the message bytes
     out of its shuffle and only bad keys in its state.
     """
-    good = bronze_rows(bronze_records(messages, catalogue, landing_dedup=landing_dedup))
+    good = bronze_rows(bronze_records(messages, catalogue, landing_dedup=landing_dedup, all_versions=all_versions))
     bad = frame_quarantine_rows(bronze_records(messages, catalogue, landing_dedup="off", records=False))
     bad = drop_landings(bad, landing_dedup, time_col="kafka_timestamp")
     return [
