@@ -204,3 +204,22 @@ def test_replays_read_chunks_in_order(spark):
         availableNow=True).foreachBatch(lambda batch, n: seen.append(sorted(r.id for r in batch.collect()))).start()
     query.awaitTermination()
     assert seen == [list(range(k, k + 10)) for k in range(0, 230, 10)]
+
+
+def _state_partitions(table):
+    """How many state partitions the query behind a run's table ``silver`` or ``bronze`` kept."""
+    import re
+    from pathlib import Path
+
+    root, name = re.match(r"file:/*(/.*)/(\w+)/[^/]*$", table.inputFiles()[0]).groups()
+    return len([p for p in Path(root, "_checkpoints", name, "state", "0").iterdir() if p.name.isdigit()])
+
+
+def test_small_replays_keep_one_state_partition(spark):
+    from conftest import tables
+    from ticklake.streaming import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert _state_partitions(jobs.stream_dedup_bounded(spark, tables("sf0.001"))) == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass", None) is None
