@@ -223,3 +223,21 @@ def test_small_replays_keep_one_state_partition(spark):
     assert _state_partitions(jobs.stream_dedup_bounded(spark, tables("sf0.001"))) == 1
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass", None) is None
+
+
+def test_larger_restarts_are_dealt_over_more_tasks(spark, monkeypatch):
+    from pathlib import Path
+
+    from conftest import tables
+    from ticklake import session
+    from ticklake.sources.tables import stored_bytes
+    from ticklake.streaming import jobs
+
+    path = tables("sf0.001")
+    monkeypatch.setattr(session, "PARTITION_BYTES", stored_bytes(spark, f"{path}/bronze_trades.parquet") // 11)
+    silver = jobs.silver_restart_exactly_once(spark, path)
+    assert _state_partitions(silver) >= 11
+    root = Path(silver.inputFiles()[0].removeprefix("file:").replace("///", "/")).parent.parent
+    assert len(list(root.glob("bronze_feed/landed/chunk=*"))) == 12  # six micro-batches of two files
+    ids = [r.trade_id for r in silver.select("trade_id").collect()]
+    assert ids and len(ids) == len(set(ids))
