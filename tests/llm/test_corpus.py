@@ -93,8 +93,11 @@ def test_proximity_search():
 
 
 def test_passages(docs):
-    found = {r.doc_id: r.match_id for r in passages.near_passages(docs).collect()}
-    assert found[20] == found[21] == 20 and found[12] == 10 and 30 not in found and 4 not in found
+    found = {}
+    for r in passages.near_passages(docs).collect():
+        found.setdefault(r.doc_id, set()).add(r.match_id)
+    # 12 is like 10 and its copy 11, and stands for itself and 13.
+    assert found[20] == found[21] == {20} and found[12] == {10, 11, 12} and 30 not in found and 4 not in found
 
 
 def test_nearly_all_similar_passages_are_found(spark):
